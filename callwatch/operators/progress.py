@@ -18,10 +18,15 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
 
 
 def state_rows(state_operators: str = "state_operators") -> Column:
-    """Total state rows over a record's stateful operators; null without any."""
+    """Total state rows over a record's stateful operators (nulls skipped);
+    null without any."""
     ops = F.col(state_operators)
-    total = F.aggregate(ops, F.lit(0).cast("bigint"), lambda acc, op: acc + F.coalesce(op["num_rows_total"], F.lit(0).cast("bigint")))
-    return F.when(F.size(ops) > 0, total)
+
+    def add(acc: Column, op: Column) -> Column:
+        v = op["num_rows_total"]
+        return F.when(v.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0).cast("bigint")) + v)
+
+    return F.when(F.size(ops) > 0, F.aggregate(ops, F.lit(None).cast("bigint"), add))
 
 
 def batch_table(reports: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from callwatch.operators import series as S
 from callwatch.operators.joins import enrich
 from callwatch.operators.quality import field_completeness as completeness
 from callwatch.plans.common import HOUR_SECONDS, SPAN_DAYS, SPAN_HOURS, SPAN_ORIGIN, archive, lookup
+from callwatch.plans.reference_sql import ARCHIVE_CTE_SQL, TYPED_ARCHIVE_COLUMNS_SQL
 from callwatch.schemas import CALL_FIELDS, CALL_TEXT_SCHEMA
 from callwatch.session import run_dir, table_path, use_utc
 from callwatch.sources.archive import quarantine_reason, read_archive, typed_calls
@@ -178,3 +179,105 @@ def topic_publish(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
     publish_files(raw, out, topic)
     return spark.read.parquet(out).select("key", "value", "topic")
 
+
+
+# Reference SQL (DuckDB) over views named like the tables; the tests compare
+# each job with its statement.
+
+HOURLY_COUNTS_SQL = f"""WITH {ARCHIVE_CTE_SQL}
+SELECT original_crime_type_name, disposition, strftime(event_time, '%Y/%m/%d %H') AS call_date_hour, CAST(count(*) AS BIGINT) AS count
+FROM archive GROUP BY ALL"""
+
+CALL_VOLUME_SQL = f"""WITH {ARCHIVE_CTE_SQL}
+SELECT strftime(event_time, '%Y-%m-%d') AS label, CAST(count(*) AS BIGINT) AS calls FROM archive GROUP BY ALL"""
+
+TYPES_PER_WINDOW_SQL = f"""WITH {ARCHIVE_CTE_SQL}
+SELECT time_bucket(INTERVAL 1 HOUR, event_time, TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_time, TIMESTAMP '1970-01-01') + INTERVAL 1 HOUR AS window_end,
+       original_crime_type_name, CAST(count(*) AS BIGINT) AS calls
+FROM archive WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+ENRICH_LEFT_SQL = f"""WITH {ARCHIVE_CTE_SQL}, codes AS (SELECT DISTINCT disposition_code, description FROM radio_codes)
+SELECT a.crime_id, a.original_crime_type_name, a.disposition, c.description, a.event_time AS call_date_time
+FROM archive a LEFT JOIN codes c ON a.disposition = c.disposition_code"""
+
+ENRICH_INNER_SQL = f"""WITH {ARCHIVE_CTE_SQL}, codes AS (SELECT DISTINCT disposition_code, description FROM radio_codes)
+SELECT a.crime_id, a.original_crime_type_name, a.disposition, c.description, a.event_time AS call_date_time
+FROM archive a JOIN codes c ON a.disposition = c.disposition_code"""
+
+COMPACT_TIMESTAMP_SQL = f"""WITH {ARCHIVE_CTE_SQL}
+SELECT call_date_time, any_value(event_time) AS event_time, CAST(count(*) AS BIGINT) AS rows
+FROM archive WHERE call_date_time IS NOT NULL GROUP BY call_date_time"""
+
+UNKNOWN_DISPOSITION_CODES_SQL = r"""WITH codes AS (SELECT DISTINCT disposition_code FROM radio_codes)
+SELECT disposition, CAST(count(*) AS BIGINT) AS calls,
+       upper(regexp_replace(disposition, '^\s+|\s+$', '', 'g')) IN (SELECT disposition_code FROM codes) AS near_match
+FROM call_archive
+WHERE disposition IS NOT NULL AND disposition NOT IN (SELECT disposition_code FROM codes)
+GROUP BY disposition"""
+
+LOOKUP_DUPLICATES_SQL = """SELECT disposition_code, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT description) AS BIGINT) AS descriptions
+FROM radio_codes GROUP BY disposition_code HAVING count(*) >= 2"""
+
+NORMALISED_TYPE_COUNTS_SQL = r"""SELECT type_key, CAST(count(*) AS BIGINT) AS calls, CAST(count(DISTINCT original_crime_type_name) AS BIGINT) AS spellings
+FROM (SELECT original_crime_type_name,
+             lower(regexp_replace(regexp_replace(original_crime_type_name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS type_key
+      FROM call_archive)
+WHERE type_key IS NOT NULL AND type_key <> '' GROUP BY type_key"""
+
+DISPOSITION_SHARE_PER_TYPE_SQL = """SELECT original_crime_type_name, disposition, CAST(count(*) AS BIGINT) AS calls,
+       count(*) / sum(count(*)) OVER (PARTITION BY original_crime_type_name) AS share
+FROM call_archive GROUP BY 1, 2"""
+
+TOP_TYPES_PER_DAY_SQL = f"""WITH {ARCHIVE_CTE_SQL},
+counted AS (SELECT CAST(event_time AS DATE) AS day, original_crime_type_name, CAST(count(*) AS BIGINT) AS calls
+            FROM archive WHERE event_time IS NOT NULL AND original_crime_type_name IS NOT NULL GROUP BY ALL)
+SELECT day, rank, original_crime_type_name, calls FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY calls DESC, original_crime_type_name) AS INTEGER) AS rank FROM counted)
+WHERE rank <= 5"""
+
+TOP_ADDRESSES_SQL = f"""WITH {ARCHIVE_CTE_SQL},
+counted AS (SELECT CAST(event_time AS DATE) AS day, address, CAST(count(DISTINCT crime_id) AS BIGINT) AS calls
+            FROM archive WHERE event_time IS NOT NULL AND address IS NOT NULL AND crime_id IS NOT NULL GROUP BY ALL)
+SELECT day, rank, address, calls FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY calls DESC, address) AS INTEGER) AS rank FROM counted)
+WHERE rank <= 3"""
+
+DISTINCT_ADDRESSES_PER_DAY_EXACT_SQL = f"""WITH {ARCHIVE_CTE_SQL}
+SELECT CAST(event_time AS DATE) AS day, CAST(count(DISTINCT address) AS BIGINT) AS addresses
+FROM archive WHERE event_time IS NOT NULL AND address IS NOT NULL GROUP BY ALL"""
+
+WEEKDAY_HOUR_PROFILE_SQL = f"""WITH {ARCHIVE_CTE_SQL},
+grid AS (SELECT CAST(w AS INTEGER) AS weekday, CAST(h AS INTEGER) AS hour FROM range(1, 8) t(w), range(0, 24) u(h)),
+days AS (SELECT CAST(isodow(DATE '2026-03-01' + CAST(i AS INTEGER)) AS INTEGER) AS weekday, count(*) AS n FROM range(0, 30) r(i) GROUP BY 1),
+c AS (SELECT CAST(isodow(event_time) AS INTEGER) AS weekday, CAST(hour(event_time) AS INTEGER) AS hour, count(*) AS calls
+      FROM archive WHERE event_time >= TIMESTAMP '2026-03-01' AND event_time < TIMESTAMP '2026-03-31' GROUP BY 1, 2)
+SELECT grid.weekday, grid.hour, CAST(coalesce(c.calls, 0) AS BIGINT) AS calls, coalesce(c.calls, 0) / days.n AS mean_per_day
+FROM grid LEFT JOIN c USING (weekday, hour) LEFT JOIN days USING (weekday)"""
+
+FIELD_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS field, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls,
+       CAST(count(*) FILTER (WHERE regexp_full_match({c}, '\\s*')) AS BIGINT) AS blanks, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values
+FROM call_archive"""
+    for c in CALL_FIELDS
+)
+
+REGULAR_SERIES_SQL = f"""WITH {ARCHIVE_CTE_SQL},
+c AS (SELECT original_crime_type_name, date_diff('hour', TIMESTAMP '2026-03-01', date_trunc('hour', event_time)) AS n,
+             count(DISTINCT crime_id) AS calls
+      FROM archive
+      WHERE original_crime_type_name IS NOT NULL AND event_time >= TIMESTAMP '2026-03-01' AND event_time < TIMESTAMP '2026-03-31'
+      GROUP BY 1, 2),
+types AS (SELECT DISTINCT original_crime_type_name FROM c)
+SELECT t.original_crime_type_name, CAST(r.n AS BIGINT) AS n, TIMESTAMP '2026-03-01' + r.n * INTERVAL 1 HOUR AS hour_start,
+       CAST(coalesce(c.calls, 0) AS BIGINT) AS calls
+FROM types t CROSS JOIN range(0, 720) r(n) LEFT JOIN c ON c.original_crime_type_name = t.original_crime_type_name AND c.n = r.n"""
+
+HOURLY_COUNT_OUTLIERS_SQL = f"""WITH series AS ({REGULAR_SERIES_SQL}),
+stats AS (SELECT original_crime_type_name, avg(calls) AS mean, stddev_pop(calls) AS sd FROM series GROUP BY 1)
+SELECT s.original_crime_type_name, s.hour_start, s.calls, st.mean, st.sd
+FROM series s JOIN stats st USING (original_crime_type_name) WHERE s.calls > st.mean + 3 * st.sd"""
+
+ARCHIVE_INGEST_SQL = f"""WITH {ARCHIVE_CTE_SQL}
+SELECT {TYPED_ARCHIVE_COLUMNS_SQL}
+FROM archive WHERE crime_id IS NOT NULL AND (call_date_time IS NULL OR event_time IS NOT NULL)"""

@@ -53,3 +53,15 @@ def signal_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, repeated, out-of-range and null samples per series."""
     series, samples = _inputs(spark, tables_dir)
     return S.sample_quality(series, samples)
+
+
+# Reference SQL (DuckDB) over views named like the tables.
+
+SIGNAL_QUALITY_SQL = """SELECT s.series_id, s.n_samples,
+       CAST(count(DISTINCT x.n) FILTER (WHERE x.n >= 0 AND x.n < s.n_samples) AS BIGINT) AS present,
+       CAST(s.n_samples - count(DISTINCT x.n) FILTER (WHERE x.n >= 0 AND x.n < s.n_samples) AS BIGINT) AS missing,
+       CAST(count(x.n) - count(DISTINCT (x.n, x.value)) FILTER (WHERE x.n IS NOT NULL) AS BIGINT) AS repeated_rows,
+       CAST(count(*) FILTER (WHERE x.n < 0 OR x.n >= s.n_samples) AS BIGINT) AS out_of_range,
+       CAST(count(DISTINCT x.n) FILTER (WHERE x.n >= 0 AND x.n < s.n_samples AND x.value IS NULL) AS BIGINT) AS null_values
+FROM signal_series s LEFT JOIN signal_samples x ON x.series_id = s.series_id
+GROUP BY s.series_id, s.n_samples"""

@@ -84,3 +84,20 @@ def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: rows, messages, offset range, gaps, repeats."""
     return M.partition_summary(envelopes(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over views named like the tables.
+
+TOPIC_REPLAY_EARLIEST_SQL = "SELECT DISTINCT * FROM topic_messages"
+
+DUPLICATE_PAYLOADS_SQL = """SELECT value, CAST(count(*) AS BIGINT) AS copies, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_messages)
+WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY value HAVING count(*) >= 2"""
+
+PARTITION_OFFSET_SUMMARY_SQL = """SELECT topic, partition, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT "offset") AS BIGINT) AS messages,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       CAST(max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS BIGINT) AS missing_offsets,
+       CAST(count(*) - count(DISTINCT "offset") AS BIGINT) AS repeated_rows,
+       min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM topic_messages GROUP BY topic, partition"""
