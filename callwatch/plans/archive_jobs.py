@@ -28,6 +28,24 @@ def hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.hourly_counts(archive(spark, tables_dir)).select(TYPE, "disposition", "call_date_hour", "count")
 
 
+def udf_bucket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly counts keyed by a label that a Python function computes (an
+    Arrow-batched UDF, for labels no date pattern can express); with the
+    hour function used here it equals ``hourly_counts``."""
+    from callwatch.functions.times import label_udf
+
+    def hour_text(ts):
+        return ts.strftime("%Y/%m/%d %H")
+
+    calls = archive(spark, tables_dir)
+    label = label_udf(hour_text)
+    return (
+        calls.select(TYPE, "disposition", label(F.col("event_time")).alias("call_date_hour"))
+        .groupBy(TYPE, "disposition", "call_date_hour")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+
+
 def call_volume(spark: SparkSession, tables_dir: str, pattern: str = "yyyy-MM-dd") -> DataFrame:
     """Archived calls per time frame named by a date-time pattern."""
     return C.call_volume(archive(spark, tables_dir), pattern)

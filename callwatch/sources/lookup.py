@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from callwatch.schemas import LOOKUP_SCHEMA
 
 
-def read_lookup(spark: SparkSession, path: str) -> DataFrame:
+def read_lookup(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Read the lookup once; a missing file fails the job.
 
-    ``.json`` paths hold one multi-line JSON array of objects; other paths
-    are Parquet. Both are read with the fixed two-column schema.
+    JSON files (``.json`` or ``fmt="json"``) hold one multi-line JSON array
+    of objects; other paths are Parquet. Both are read with the fixed
+    two-column schema.
     """
-    if path.endswith(".json"):
+    if fmt == "json" or (fmt is None and path.endswith(".json")):
         return spark.read.schema(LOOKUP_SCHEMA).json(path, multiLine=True)
     return spark.read.schema(LOOKUP_SCHEMA).parquet(path)
 
