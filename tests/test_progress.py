@@ -6,6 +6,7 @@ import json
 import os
 import statistics
 import tempfile
+import time
 
 import pytest
 
@@ -109,7 +110,7 @@ def test_recorded_progress_reads_back(spark):
         run_available(Q.hour_label_counts(env), os.path.join(work, "cp"), sink_format="memory", query_name="progress_probe")
         deadline = dt.datetime.now() + dt.timedelta(seconds=20)
         while len([f for f in os.listdir(folder) if f.endswith(".json")] if os.path.isdir(folder) else []) < 3 and dt.datetime.now() < deadline:
-            pass
+            time.sleep(0.2)
     finally:
         spark.streams.removeListener(recorder)
     reports = read_progress(spark, os.path.join(folder, "*.json"), fmt="json")
