@@ -12,12 +12,14 @@ from callwatch.sources.lookup import lookup_pairs
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it holds at most
-    ``max_rows`` rows. The check reads at most max_rows + 1 rows."""
+    ``max_rows`` rows. The check reads at most max_rows + 1 rows, of
+    ``bound_by`` when given: a frame known to have at least as many rows as
+    ``df`` (its input before a distinct or filter), which is cheaper to count."""
     if df.isStreaming:
         return df
-    n = df.limit(max_rows + 1).count()
+    n = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -40,4 +42,4 @@ def enrich(
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
     pairs = lookup_pairs(lookup).withColumnRenamed(lookup_key, on)
-    return calls.join(bounded_broadcast(pairs, max_broadcast_rows), on=on, how=how)
+    return calls.join(bounded_broadcast(pairs, max_broadcast_rows, bound_by=lookup), on=on, how=how)

@@ -25,14 +25,17 @@ from callwatch.streaming.sinks import BatchTableWriter, SplitBatchWriter, latest
 TYPE = "original_crime_type_name"
 
 
-def run_update_query(spark: SparkSession, name: str, result: DataFrame, keys: list[str]) -> DataFrame:
+def run_update_query(spark: SparkSession, name: str, result: DataFrame, keys: list[str], evicts: bool = False) -> DataFrame:
     """Run an update-mode aggregate to completion, writing each batch's
     changed groups under its batch id; return the final table (per key, the
-    row of the latest batch)."""
+    row of the latest batch). ``evicts`` says whether the watermark evicts
+    state (then batches without input still run to advance it)."""
     folder = run_dir(spark, name)
     table = os.path.join(folder, "updates")
     schema = result.schema
-    run_available(result, os.path.join(folder, "checkpoint"), output_mode="update", handler=BatchTableWriter(table), query_name=None)
+    run_available(
+        result, os.path.join(folder, "checkpoint"), output_mode="update", handler=BatchTableWriter(table), no_data_batches=evicts
+    )
     return latest_rows(read_batches(spark, table, schema), keys).select(*schema.names)
 
 
@@ -51,7 +54,7 @@ def stream_late_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     env = envelopes(spark, tables_dir, streaming=True)
     result = Q.late_dropped_hourly_counts(env, lookup(spark, tables_dir))
     keys = ["window_start", "window_end", "call_date_hour", TYPE, "disposition", "description"]
-    return run_update_query(spark, "stream_late_dropped", result, keys)
+    return run_update_query(spark, "stream_late_dropped", result, keys, evicts=True)
 
 
 def stream_tumbling(spark: SparkSession, tables_dir: str, size_seconds: int = 3600) -> DataFrame:

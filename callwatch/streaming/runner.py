@@ -19,6 +19,7 @@ def start(
     available_now: bool = False,
     query_name: str | None = None,
     options: dict | None = None,
+    no_data_batches: bool = True,
 ) -> StreamingQuery:
     """Start a streaming query.
 
@@ -29,6 +30,9 @@ def start(
     and the state, and a restart resumes from it. ``available_now`` processes
     what is available, in as many batches as the source limits allow, then
     stops; otherwise a batch starts every ``processing_time``.
+    ``no_data_batches=False`` skips the batches Spark runs without input
+    only to advance the watermark; they are useless when no state is evicted
+    by event time (groups keyed on a label).
     """
     if not checkpoint:
         raise ValueError("every streaming query needs its own checkpoint folder")
@@ -47,7 +51,20 @@ def start(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if no_data_batches:
+        return writer.start()
+    # The setting is read when the query starts; the query keeps its own copy.
+    conf = df.sparkSession.conf
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = conf.get(key, None)
+    conf.set(key, "false")
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            conf.unset(key)
+        else:
+            conf.set(key, previous)
 
 
 def run_available(df: DataFrame, checkpoint: str, **kwargs) -> None:
