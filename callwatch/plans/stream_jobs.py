@@ -20,23 +20,25 @@ from callwatch.schemas import CALL_FIELDS, ENVELOPE_SCHEMA
 from callwatch.session import run_dir
 from callwatch.streaming import queries as Q
 from callwatch.streaming.runner import run_available
-from callwatch.streaming.sinks import BatchTableWriter, SplitBatchWriter, latest_rows, read_batches
+from callwatch.streaming.sinks import BatchTableWriter, SplitBatchWriter, latest_rows, read_batches, write_table
 
 TYPE = "original_crime_type_name"
 
 
 def run_update_query(spark: SparkSession, name: str, result: DataFrame, keys: list[str], evicts: bool = False) -> DataFrame:
     """Run an update-mode aggregate to completion, writing each batch's
-    changed groups under its batch id; return the final table (per key, the
-    row of the latest batch). ``evicts`` says whether the watermark evicts
-    state (then batches without input still run to advance it)."""
+    changed groups under its batch id, then write the final table (per key,
+    the row of the latest batch) and return it. ``evicts`` says whether the
+    watermark evicts state (then batches without input still run to advance
+    it)."""
     folder = run_dir(spark, name)
     table = os.path.join(folder, "updates")
     schema = result.schema
     run_available(
         result, os.path.join(folder, "checkpoint"), output_mode="update", handler=BatchTableWriter(table), no_data_batches=evicts
     )
-    return latest_rows(read_batches(spark, table, schema), keys).select(*schema.names)
+    final = latest_rows(read_batches(spark, table, schema), keys).select(*schema.names)
+    return write_table(final, os.path.join(folder, "final"))
 
 
 def enriched_hourly_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -135,4 +137,4 @@ def current_calls_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         ]
     )
     current = latest_rows(read_batches(spark, table, schema), ["crime_id"], order=["updated_at", "partition", "offset"])
-    return current.select(*schema.names)
+    return write_table(current.select(*schema.names), os.path.join(folder, "current"))

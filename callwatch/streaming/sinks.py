@@ -78,3 +78,10 @@ def latest_rows(batches: DataFrame, keys: list[str], order: list[str] | None = N
     values = [c for c in batches.columns if c not in keys and c != BATCH_COL]
     picked = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("__v"))
     return picked.select(*keys, *[F.col("__v")[c].alias(c) for c in values])
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table and return the table as read back, so
+    later work starts from the written files rather than the lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
