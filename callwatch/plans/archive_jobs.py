@@ -176,7 +176,7 @@ def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     raw = read_archive(spark, table_path(tables_dir, "call_archive"))
     out = run_dir(spark, "archive_ingest")
-    tagged = raw.withColumn("reason", quarantine_reason(raw))
+    tagged = raw.withColumn("reason", quarantine_reason())
     tagged = tagged.persist()
     try:
         typed_calls(tagged.filter(F.col("reason").isNull())).write.parquet(os.path.join(out, "calls"))

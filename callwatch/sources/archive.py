@@ -57,7 +57,7 @@ def typed_calls(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def quarantine_reason(df: DataFrame) -> Column:
+def quarantine_reason() -> Column:
     """Why an archive row cannot be loaded, or null when it can."""
     return (
         F.when(F.col("crime_id").isNull(), F.lit("no_crime_id"))

@@ -17,7 +17,6 @@ from callwatch.operators.joins import enrich
 from callwatch.operators.messages import latest_per_key, tag_counts_per_hour
 from callwatch.schemas import CALL_FIELDS, MESSAGE_KEY
 from callwatch.sources.lookup import single_descriptions
-from callwatch.sources.topic import distinct_messages
 
 TYPE = "original_crime_type_name"
 EVENT_TIME = "call_date_time"
