@@ -33,34 +33,87 @@ def latest_per_key(df: DataFrame, key: str, fields: list[str], count_name: str |
     return out.select(*cols)
 
 
-def value_history(df: DataFrame, key: str, value: str) -> DataFrame:
+def _segments(df: DataFrame, key: str, value: str, partitions: int) -> DataFrame:
+    """Ordered runs of each key, one per range partition it spans.
+
+    Rows are range-partitioned on (key, timestamp, partition, offset): the
+    sampled ranges split a key holding very many messages over several
+    tasks, so no task receives a whole hot key. Each task scans its sorted
+    rows in Arrow batches and emits, per key, its first and last value and
+    the value changes between consecutive rows it holds.
+    """
+    import pandas as pd
+
+    cols = [key, value, *ORDER]
+
+    def scan(batches):
+        carry = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            # The last key of a batch may continue in the next batch.
+            last_key = pdf[key].iloc[-1]
+            done = pdf[pdf[key] != last_key]
+            carry = pdf[pdf[key] == last_key].reset_index(drop=True)
+            if not done.empty:
+                yield _summarise(done)
+        if carry is not None and not carry.empty:
+            yield _summarise(carry)
+
+    def _summarise(pdf):
+        vals = pdf[value]
+        prev = vals.shift(1)
+        same_key = pdf[key].eq(pdf[key].shift(1))
+        both_null = vals.isna() & prev.isna()
+        differs = same_key & ~both_null & ~(vals == prev).fillna(False)
+        groups = pdf.assign(__c=differs.astype("int64")).groupby(key, sort=False)
+        firsts = groups.head(1).set_index(key)
+        lasts = groups.tail(1).set_index(key)
+        out = pd.DataFrame({"changes": groups["__c"].sum()})
+        out["first_value"] = firsts[value]
+        out["last_value"] = lasts[value]
+        for c in ORDER:
+            out[f"start_{c}"] = firsts[c]
+        out = out.reset_index()
+        return out.astype({"first_value": object, "last_value": object})
+
+    schema = (
+        f"`{key}` string, changes long, first_value string, last_value string, "
+        "start_timestamp timestamp, start_partition int, start_offset long"
+    )
+    ordered = df.select(*cols).repartitionByRange(partitions, *[F.col(c) for c in [key, *ORDER]]).sortWithinPartitions(key, *ORDER)
+    return ordered.mapInPandas(scan, schema)
+
+
+def value_history(df: DataFrame, key: str, value: str, partitions: int | None = None) -> DataFrame:
     """Keys whose messages hold two or more distinct values of ``value``
-    (null counts as a value): first and last value and the number of changes
-    between consecutive messages.
+    (null counts as a value): message count, first and last value, and the
+    number of changes between consecutive messages.
 
-    Consecutive pairs need per-key order, taken with a window over the key;
-    its buffer spills to disk, so a key with very many messages is slow in
-    one task but does not fail.
+    Counts, first and last come from aggregates with map-side combine.
+    Changes need per-key order: an ordered scan over range partitions gives
+    the changes inside each run, and a window over the runs of one key (at
+    most one run per partition) adds the changes where runs meet.
     """
-    w = Window.partitionBy(key).orderBy(*ORDER)
-    marked = df.filter(F.col(key).isNotNull()).select(
-        key,
-        value,
-        *ORDER,
-        (F.lag(F.struct(F.col(value).alias("v")), 1).over(w).isNotNull() & ~F.col(value).eqNullSafe(F.lag(value, 1).over(w))).alias("__changed"),
-    )
-    return (
-        marked.groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            (F.count_distinct(value) + F.max(F.col(value).isNull().cast("int"))).alias("__distinct"),
-            F.min_by(F.struct(F.col(value).alias("v")), _order())["v"].alias(f"first_{value}"),
-            F.max_by(F.struct(F.col(value).alias("v")), _order())["v"].alias(f"last_{value}"),
-            F.sum(F.col("__changed").cast("long")).alias("changes"),
-        )
-        .filter(F.col("__distinct") >= 2)
-        .drop("__distinct")
+    base = df.filter(F.col(key).isNotNull()).select(key, value, *ORDER)
+    v = F.struct(F.col(value).alias("v"))
+    stats = base.groupBy(key).agg(
+        F.count(F.lit(1)).alias("messages"),
+        (F.count_distinct(value) + F.max(F.col(value).isNull().cast("int"))).alias("__distinct"),
+        F.min_by(v, _order())["v"].alias(f"first_{value}"),
+        F.max_by(v, _order())["v"].alias(f"last_{value}"),
+    ).filter(F.col("__distinct") >= 2)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = _segments(base, key, value, n)
+    w = Window.partitionBy(key).orderBy("start_timestamp", "start_partition", "start_offset")
+    prev_last = F.lag(F.struct(F.col("last_value").alias("v")), 1).over(w)
+    meets = prev_last.isNotNull() & ~prev_last["v"].eqNullSafe(F.col("first_value"))
+    changes = runs.withColumn("__meet", meets.cast("long")).groupBy(key).agg(
+        (F.sum("changes") + F.sum("__meet")).alias("changes")
     )
+    return stats.join(changes, key).drop("__distinct")
 
 
 def delay_seconds(event_time: str = "call_date_time") -> Column:
