@@ -7,6 +7,8 @@ the latest timestamp (ties: greater run_id) speaks for the batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,15 +72,55 @@ def steady_batches(reports: DataFrame, warmup: int = 2) -> DataFrame:
     return r.join(lows, ["run_id", "batch_id"], "left_anti")
 
 
-def _kth_smallest(values: DataFrame, group: str, value: str, rank: Column) -> DataFrame:
-    """The value at a 1-based ``rank`` (a column over the group's count ``n``)
-    of each group, exactly: a histogram of distinct values with running
-    counts. The window holds one row per distinct value and spills to disk."""
-    hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
+def exact_ranks(
+    values: DataFrame,
+    group: str,
+    value: str,
+    fraction: float,
+    ranks: dict[str, Callable[[Column], Column]],
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Exact values at 1-based ranks (functions of the group size ``n``,
+    all near ``fraction`` of n) in each group, without holding a group in
+    one task.
+
+    A mergeable quantile sketch brackets the wanted ranks (its rank error is
+    at most n / accuracy); rows below the bracket are only counted, and the
+    exact ranks are read from a histogram of the distinct values inside it,
+    about 8 n / accuracy of them. Groups where the bracket misses (small
+    groups) fall back to their full range, which is then small.
+    """
+    delta = 4.0 / accuracy
+    q = F.percentile_approx(value, [max(fraction - delta, 0.0), min(fraction + delta, 1.0)], accuracy)
+    groups = values.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"), F.min(value).alias("__bmin"), F.max(value).alias("__bmax"), q.alias("__q")
+    )
+    groups = groups.select(
+        group, "n", "__bmin", "__bmax", F.col("__q")[0].alias("__blo"), F.col("__q")[1].alias("__bhi"),
+        *[fn(F.col("n")).alias(name) for name, fn in ranks.items()],
+    )
+    bounds = bounded_broadcast(groups.select(group, "__blo", "__bhi"))
+    counted = values.join(bounds, group).groupBy(group).agg(
+        F.sum((F.col(value) < F.col("__blo")).cast("long")).alias("__bbelow"),
+        F.sum((F.col(value) <= F.col("__bhi")).cast("long")).alias("__bupto"),
+    )
+    rank_cols = [F.col(r) for r in ranks]
+    first = F.least(*rank_cols) if len(rank_cols) > 1 else rank_cols[0]
+    last = F.greatest(*rank_cols) if len(rank_cols) > 1 else rank_cols[0]
+    valid = (F.col("__bbelow") < first) & (last <= F.col("__bupto"))
+    plan = groups.join(counted, group).select(
+        group,
+        *ranks,
+        F.when(valid, F.col("__blo")).otherwise(F.col("__bmin")).alias("__blo"),
+        F.when(valid, F.col("__bhi")).otherwise(F.col("__bmax")).alias("__bhi"),
+        F.when(valid, F.col("__bbelow")).otherwise(F.lit(0)).alias("__bbelow"),
+    )
+    plan = bounded_broadcast(plan)
+    inside = values.join(plan, group).filter((F.col(value) >= F.col("__blo")) & (F.col(value) <= F.col("__bhi")))
+    hist = inside.groupBy(group, value, "__bbelow", *ranks).agg(F.count(F.lit(1)).alias("__c"))
     w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n = values.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    cum = hist.withColumn("__cum", F.sum("__c").over(w)).join(n, group)
-    return cum.filter(F.col("__cum") >= rank).groupBy(group).agg(F.min(value).alias("__v"))
+    hist = hist.withColumn("__cum", F.col("__bbelow") + F.sum("__c").over(w))
+    return hist.groupBy(group).agg(*[F.min(F.when(F.col("__cum") >= F.col(r), F.col(value))).alias(r) for r in ranks])
 
 
 def throughput_by_config(reports: DataFrame, warmup: int = 2) -> DataFrame:
@@ -94,11 +136,15 @@ def throughput_by_config(reports: DataFrame, warmup: int = 2) -> DataFrame:
         F.max("rate").alias("max_rate"),
         F.stddev_samp("rate").alias("stddev_rate"),
     )
-    lower = _kth_smallest(kept, "config", "rate", F.floor((F.col("n") + 1) / 2)).withColumnRenamed("__v", "__lo")
-    upper = _kth_smallest(kept, "config", "rate", F.floor(F.col("n") / 2) + 1).withColumnRenamed("__v", "__hi")
+    middle = exact_ranks(
+        kept,
+        "config",
+        "rate",
+        0.5,
+        {"__lo": lambda n: F.floor((n + 1) / 2), "__hi": lambda n: F.floor(n / 2) + 1},
+    )
     return (
-        stats.join(lower, "config")
-        .join(upper, "config")
+        stats.join(middle, "config")
         .select(
             "config",
             "batches",
@@ -120,8 +166,8 @@ def duration_quantiles(reports: DataFrame, warmup: int = 2) -> DataFrame:
         .select("config", F.col("duration_ms.trigger_execution").alias("ms"))
     )
     stats = kept.groupBy("config").agg(F.count(F.lit(1)).alias("batches"), F.max("ms").alias("max_ms"))
-    p50 = _kth_smallest(kept, "config", "ms", F.ceil(F.col("n") * F.lit(0.5))).withColumnRenamed("__v", "p50_ms")
-    p95 = _kth_smallest(kept, "config", "ms", F.ceil(F.col("n") * F.lit(0.95))).withColumnRenamed("__v", "p95_ms")
+    p50 = exact_ranks(kept, "config", "ms", 0.5, {"p50_ms": lambda n: F.ceil(n * F.lit(0.5))})
+    p95 = exact_ranks(kept, "config", "ms", 0.95, {"p95_ms": lambda n: F.ceil(n * F.lit(0.95))})
     return stats.join(p50, "config").join(p95, "config").select("config", "batches", "p50_ms", "p95_ms", "max_ms")
 
 

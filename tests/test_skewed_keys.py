@@ -39,3 +39,26 @@ def test_value_history_with_a_hot_key(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     assert got == _history(rows)
+
+
+def test_exact_ranks_on_a_large_group(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from callwatch.operators.progress import exact_ranks
+
+    rnd = np.random.default_rng(3)
+    big = rnd.integers(0, 5000, size=60000)
+    small = rnd.normal(size=7)
+    rows = [("big", float(v)) for v in big] + [("small", float(v)) for v in small] + [("one", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {
+        r.g: (r.lo, r.hi, r.p95)
+        for r in exact_ranks(
+            df, "g", "v", 0.5, {"lo": lambda n: F.floor((n + 1) / 2), "hi": lambda n: F.floor(n / 2) + 1, "p95": lambda n: F.ceil(n * F.lit(0.5))}, accuracy=1000
+        ).collect()
+    }
+    for name, vals in [("big", big.astype(float)), ("small", small), ("one", np.array([4.0]))]:
+        s = np.sort(vals)
+        n = len(s)
+        assert got[name] == (s[(n + 1) // 2 - 1], s[n // 2], s[int(np.ceil(0.5 * n)) - 1])
