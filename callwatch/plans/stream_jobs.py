@@ -41,22 +41,71 @@ def run_update_query(spark: SparkSession, name: str, result: DataFrame, keys: li
     return write_table(final, os.path.join(folder, "final"))
 
 
+class LoadedLookup:
+    """The code lookup read once for the life of a streaming query (cached,
+    released afterwards) instead of at every micro-batch."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.df = lookup(spark, tables_dir).cache()
+
+    def __enter__(self) -> DataFrame:
+        return self.df
+
+    def __exit__(self, *exc) -> None:
+        self.df.unpersist()
+
+
+FLAGSHIP_KEYS = [TYPE, "disposition", "description", "call_date_hour"]
+
+
 def enriched_hourly_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flagship: decoded, enriched messages counted per type, disposition,
     description and event hour; late messages count."""
     env = envelopes(spark, tables_dir, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    result = Q.enriched_hourly_counts(env, lookup(spark, tables_dir))
-    keys = [TYPE, "disposition", "description", "call_date_hour"]
-    return run_update_query(spark, "enriched_hourly_counts", result, keys)
+    with LoadedLookup(spark, tables_dir) as codes:
+        result = Q.enriched_hourly_counts(env, codes)
+        return run_update_query(spark, "enriched_hourly_counts", result, FLAGSHIP_KEYS)
+
+
+def recorded_progress(spark: SparkSession, tables_dir: str, config: str = "file_topic") -> DataFrame:
+    """Run the flagship stream with a progress listener and return the
+    recorded reports as the clean per-batch table."""
+    from callwatch.operators.progress import batch_table
+    from callwatch.sources.progress import read_progress
+    from callwatch.streaming.progress import ProgressRecorder
+    from callwatch.streaming.runner import start
+
+    folder = run_dir(spark, "recorded_progress")
+    recorder = ProgressRecorder(spark, os.path.join(folder, "progress"), config)
+    spark.streams.addListener(recorder)
+    try:
+        with LoadedLookup(spark, tables_dir) as codes:
+            result = Q.enriched_hourly_counts(envelopes(spark, tables_dir, streaming=True), codes)
+            query = start(
+                result,
+                os.path.join(folder, "checkpoint"),
+                handler=BatchTableWriter(os.path.join(folder, "updates")),
+                available_now=True,
+                query_name="enriched_hourly_counts",
+            )
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
+            if not recorder.wait_for(len(query.recentProgress)):
+                raise TimeoutError("progress events were not all delivered")
+    finally:
+        spark.streams.removeListener(recorder)
+    return batch_table(read_progress(spark, os.path.join(folder, "progress", "*.json"), fmt="json"))
 
 
 def stream_late_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts that drop messages later than the watermark and evict
     finished hours."""
     env = envelopes(spark, tables_dir, streaming=True)
-    result = Q.late_dropped_hourly_counts(env, lookup(spark, tables_dir))
     keys = ["window_start", "window_end", "call_date_hour", TYPE, "disposition", "description"]
-    return run_update_query(spark, "stream_late_dropped", result, keys, evicts=True)
+    with LoadedLookup(spark, tables_dir) as codes:
+        result = Q.late_dropped_hourly_counts(env, codes)
+        return run_update_query(spark, "stream_late_dropped", result, keys, evicts=True)
 
 
 def stream_tumbling(spark: SparkSession, tables_dir: str, size_seconds: int = 3600) -> DataFrame:
@@ -88,8 +137,9 @@ def stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder (exactly-once file sink); returns the folder's rows."""
     folder = run_dir(spark, "stream_append")
     out = os.path.join(folder, "rows")
-    result = Q.enriched_calls(envelopes(spark, tables_dir, streaming=True), lookup(spark, tables_dir))
-    run_available(result, os.path.join(folder, "checkpoint"), output_mode="append", sink_format="parquet", path=out)
+    with LoadedLookup(spark, tables_dir) as codes:
+        result = Q.enriched_calls(envelopes(spark, tables_dir, streaming=True), codes)
+        run_available(result, os.path.join(folder, "checkpoint"), output_mode="append", sink_format="parquet", path=out)
     return spark.read.schema(result.schema).parquet(out)
 
 
@@ -122,11 +172,11 @@ def current_calls_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     crime_id; returns the table's current rows."""
     folder = run_dir(spark, "current_calls_upsert")
     table = os.path.join(folder, "current_calls")
-    codes = lookup(spark, tables_dir)
     env = envelopes(spark, tables_dir, streaming=True)
     result = Q.decoded(env, ["crime_id", TYPE, "disposition", "call_date_time"], keep=["partition", "offset", "timestamp"])
-    writer = BatchTableWriter(table, transform=lambda batch, _id: Q.newest_per_call(batch, codes))
-    run_available(result, os.path.join(folder, "checkpoint"), output_mode="append", handler=writer)
+    with LoadedLookup(spark, tables_dir) as codes:
+        writer = BatchTableWriter(table, transform=lambda batch, _id: Q.newest_per_call(batch, codes))
+        run_available(result, os.path.join(folder, "checkpoint"), output_mode="append", handler=writer)
     schema = T.StructType(
         [T.StructField(n, T.StringType()) for n in ["crime_id", TYPE, "disposition", "description"]]
         + [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
@@ -63,6 +64,7 @@ class ProgressRecorder(StreamingQueryListener):
         self.spark = spark
         self.folder = folder
         self.config = config
+        self.written = 0
 
     def onQueryStarted(self, event) -> None:
         pass
@@ -72,6 +74,15 @@ class ProgressRecorder(StreamingQueryListener):
         record = progress_record(progress, self.config)
         name = f"progress-{record['run_id']}-{record['batch_id']}.json"
         _write_text(self.spark, os.path.join(self.folder, name), json.dumps(record) + "\n")
+        self.written += 1
+
+    def wait_for(self, records: int, timeout_seconds: float = 60.0) -> bool:
+        """Progress events arrive asynchronously; wait until ``records`` have
+        been written (True) or the timeout passes (False)."""
+        deadline = time.monotonic() + timeout_seconds
+        while self.written < records and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return self.written >= records
 
     def onQueryIdle(self, event) -> None:
         pass
