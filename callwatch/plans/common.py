@@ -47,13 +47,17 @@ def messages(
     streaming: bool = False,
 ) -> DataFrame:
     """One row per message (copies removed) with the envelope position and
-    the decoded ``fields``."""
+    the decoded ``fields``. Rows alike in (topic, partition, offset) are
+    promised to be copies of one message."""
     keep = list(keep if keep is not None else ENVELOPE_POSITION)
     env = envelopes(spark, tables_dir, streaming=streaming)
     if streaming:
         return decode_calls(distinct_messages(env), fields=fields, keep=keep, with_tag=with_tag)
+    # Copies of a message are identical rows, so a distinct over the decoded
+    # projection removes them: a hash aggregate that shuffles only the needed
+    # fields, not the payload.
     decoded = decode_calls(env, fields=fields, keep=list(dict.fromkeys(MESSAGE_KEY + keep)), with_tag=with_tag)
-    return decoded.dropDuplicates(MESSAGE_KEY).select(*keep, *fields, *(["tag"] if with_tag else []))
+    return decoded.distinct().select(*keep, *fields, *(["tag"] if with_tag else []))
 
 
 def progress(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Batch jobs over the call topic (messages and their envelopes)."""
+"""Batch jobs over the call topic (messages and their envelopes).
+
+Rows alike in (topic, partition, offset) are copies of one message, so the
+jobs remove copies with a distinct over the columns they keep."""
 
 from __future__ import annotations
 
@@ -60,24 +63,23 @@ def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Call id, disposition and raw event-time text, without a schema."""
-    env = envelopes(spark, tables_dir).dropDuplicates(MESSAGE_KEY)
-    out = extract_fields(env, ["crime_id", "disposition", "call_date_time"], keep=MESSAGE_KEY)
-    return out.withColumnRenamed("call_date_time", "call_date_time_text")
+    out = extract_fields(envelopes(spark, tables_dir), ["crime_id", "disposition", "call_date_time"], keep=MESSAGE_KEY)
+    return out.distinct().withColumnRenamed("call_date_time", "call_date_time_text")
 
 
 def topic_replay(spark: SparkSession, tables_dir: str, start: str | Mapping[int, int] = "earliest") -> DataFrame:
     """The topic re-read from a start offset per partition, or the earliest."""
-    return replay(envelopes(spark, tables_dir), start).dropDuplicates(MESSAGE_KEY)
+    return replay(envelopes(spark, tables_dir), start).distinct()
 
 
 def topic_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw messages as text, unparsed."""
-    return inspect(envelopes(spark, tables_dir).dropDuplicates(MESSAGE_KEY))
+    return inspect(envelopes(spark, tables_dir)).distinct()
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads sent more than once at different offsets."""
-    env = envelopes(spark, tables_dir).select(*MESSAGE_KEY, "value", "timestamp").dropDuplicates(MESSAGE_KEY)
+    env = envelopes(spark, tables_dir).select(*MESSAGE_KEY, "value", "timestamp").distinct()
     return M.duplicate_payloads(env)
 
 
