@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callwatch.operators import progress as P
 from callwatch.plans.common import progress
 from callwatch.plans.reference_sql import DISTINCT_REPORTS_CTE_SQL
+from callwatch.session import run_dir
+from callwatch.streaming.sinks import write_table
 
 
 def progress_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One clean row per query batch."""
-    return P.batch_table(progress(spark, tables_dir))
+    """One clean row per query batch, written as a table and read back."""
+    table = P.batch_table(progress(spark, tables_dir))
+    return write_table(table, os.path.join(run_dir(spark, "progress_table"), "batches"))
 
 
 def throughput_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
