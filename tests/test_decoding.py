@@ -108,3 +108,19 @@ def test_encode_round_trip(spark):
     df = spark.createDataFrame([tuple(record[f] for f in CALL_FIELDS)], CALL_TEXT_SCHEMA)
     value = df.select(encode_calls(df).alias("v")).first().v
     assert json.loads(bytes(value).decode("utf-8")) == record
+
+
+def test_jsonl_files_read_as_a_stream(spark, tmp_path):
+    from callwatch.sources.archive import read_jsonl
+    from callwatch.streaming.runner import run_available
+
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    # Made-up call lines; the last one is broken on purpose.
+    (folder / "a.json").write_text(GOOD.decode() + "\n" + '{"crime_id": "20", "call_date": "2026-03-05"}\n' + '{"crime_id": \n')
+    stream = read_jsonl(spark, str(folder), streaming=True)
+    run_available(stream, str(tmp_path / "cp"), output_mode="append", sink_format="memory", query_name="jsonl_lines")
+    rows = {r.crime_id: r for r in spark.sql("SELECT * FROM jsonl_lines").collect()}
+    assert rows["7"].call_date_time == dt.datetime(2026, 3, 4, 13, 45)
+    assert rows["20"].call_date == dt.date(2026, 3, 5)
+    assert None in rows and len(rows) == 3
