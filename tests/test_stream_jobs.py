@@ -115,3 +115,16 @@ def test_current_calls_upsert(spark, case):
         desc = next(iter(ds)) if len(ds) == 1 and len(descs[f["disposition"]]) == 1 else None
         last[f["crime_id"]] = (f["crime_id"], f[TYPE], f["disposition"], desc, f["call_date_time"], k[1], k[2], m["timestamp"])
     assert rows_of(S.current_calls_upsert(spark, tables_dir).collect()) == rows_of(list(last.values()))
+
+
+def test_stream_late_dropped_single_batch_drops_nothing(spark, case):
+    # One micro-batch: the watermark starts at zero, so no message is late yet.
+    tables_dir, msgs, codes = case
+    c = collections.Counter()
+    for f, d in _joined(msgs, codes):
+        t = f["call_date_time"]
+        if t is not None:
+            start = t.replace(minute=0, second=0, microsecond=0)
+            c[(start, start + dt.timedelta(hours=1), _label(start), f[TYPE], f["disposition"], d)] += 1
+    want = [(*k, n) for k, n in c.items()]
+    assert rows_of(S.stream_late_dropped(spark, tables_dir).collect()) == rows_of(want)
