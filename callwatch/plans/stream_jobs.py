@@ -1,5 +1,9 @@
 """Streaming jobs over the call topic.
 
+Batches without input, which Spark runs only to advance a watermark, are
+skipped wherever the watermark evicts nothing the output depends on: state
+of copies is then evicted by the next batch with input instead.
+
 Each job streams the file-backed topic to completion (available-now trigger)
 with its own checkpoint and output folders under the session's shared
 folder, then returns its final table read back. The same transformations run
@@ -139,7 +143,9 @@ def stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(folder, "rows")
     with LoadedLookup(spark, tables_dir) as codes:
         result = Q.enriched_calls(envelopes(spark, tables_dir, streaming=True), codes)
-        run_available(result, os.path.join(folder, "checkpoint"), output_mode="append", sink_format="parquet", path=out)
+        run_available(
+            result, os.path.join(folder, "checkpoint"), output_mode="append", sink_format="parquet", path=out, no_data_batches=False
+        )
     return spark.read.schema(result.schema).parquet(out)
 
 
@@ -149,7 +155,9 @@ def batch_handler_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = os.path.join(folder, "delivered")
     env = envelopes(spark, tables_dir, streaming=True)
     result = Q.decoded(env, [], keep=["topic", "partition", "offset", "value"])
-    run_available(result, os.path.join(folder, "checkpoint"), output_mode="append", handler=BatchTableWriter(table))
+    run_available(
+        result, os.path.join(folder, "checkpoint"), output_mode="append", handler=BatchTableWriter(table), no_data_batches=False
+    )
     return read_batches(spark, table, result.schema).select("topic", "partition", "offset", "value", "batch_id")
 
 
@@ -162,7 +170,7 @@ def topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = ["topic", "partition", "offset", "timestamp", *CALL_FIELDS]
     rejected = ["tag", *ENVELOPE_SCHEMA.names]
     writer = SplitBatchWriter(calls_path, quarantine_path, F.col("tag") == "ok", accepted, rejected)
-    run_available(result, os.path.join(folder, "checkpoint"), output_mode="append", handler=writer)
+    run_available(result, os.path.join(folder, "checkpoint"), output_mode="append", handler=writer, no_data_batches=False)
     schema = T.StructType([result.schema[c] for c in accepted])
     return read_batches(spark, calls_path, schema).select(*accepted)
 
@@ -176,7 +184,7 @@ def current_calls_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = Q.decoded(env, ["crime_id", TYPE, "disposition", "call_date_time"], keep=["partition", "offset", "timestamp"])
     with LoadedLookup(spark, tables_dir) as codes:
         writer = BatchTableWriter(table, transform=lambda batch, _id: Q.newest_per_call(batch, codes))
-        run_available(result, os.path.join(folder, "checkpoint"), output_mode="append", handler=writer)
+        run_available(result, os.path.join(folder, "checkpoint"), output_mode="append", handler=writer, no_data_batches=False)
     schema = T.StructType(
         [T.StructField(n, T.StringType()) for n in ["crime_id", TYPE, "disposition", "description"]]
         + [
