@@ -71,7 +71,7 @@ def _segments(df: DataFrame, key: str, value: str, partitions: int) -> DataFrame
         groups = pdf.assign(__c=differs.astype("int64")).groupby(key, sort=False)
         firsts = groups.head(1).set_index(key)
         lasts = groups.tail(1).set_index(key)
-        out = pd.DataFrame({"changes": groups["__c"].sum()})
+        out = pd.DataFrame({"n": groups["__c"].size(), "changes": groups["__c"].sum()})
         out["first_value"] = firsts[value]
         out["last_value"] = lasts[value]
         for c in ORDER:
@@ -80,7 +80,7 @@ def _segments(df: DataFrame, key: str, value: str, partitions: int) -> DataFrame
         return out.astype({"first_value": object, "last_value": object})
 
     schema = (
-        f"`{key}` string, changes long, first_value string, last_value string, "
+        f"`{key}` string, n long, changes long, first_value string, last_value string, "
         "start_timestamp timestamp, start_partition int, start_offset long"
     )
     ordered = df.select(*cols).repartitionByRange(partitions, *[F.col(c) for c in [key, *ORDER]]).sortWithinPartitions(key, *ORDER)
@@ -92,28 +92,29 @@ def value_history(df: DataFrame, key: str, value: str, partitions: int | None =
     (null counts as a value): message count, first and last value, and the
     number of changes between consecutive messages.
 
-    Counts, first and last come from aggregates with map-side combine.
-    Changes need per-key order: an ordered scan over range partitions gives
-    the changes inside each run, and a window over the runs of one key (at
-    most one run per partition) adds the changes where runs meet.
+    An ordered scan over range partitions summarises each run of a key (a
+    key spans at most one run per partition); a window over the runs of one
+    key adds the changes where runs meet. A key holds two distinct values
+    exactly when it has at least one change.
     """
     base = df.filter(F.col(key).isNotNull()).select(key, value, *ORDER)
-    v = F.struct(F.col(value).alias("v"))
-    stats = base.groupBy(key).agg(
-        F.count(F.lit(1)).alias("messages"),
-        (F.count_distinct(value) + F.max(F.col(value).isNull().cast("int"))).alias("__distinct"),
-        F.min_by(v, _order())["v"].alias(f"first_{value}"),
-        F.max_by(v, _order())["v"].alias(f"last_{value}"),
-    ).filter(F.col("__distinct") >= 2)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = _segments(base, key, value, n)
+    start = F.struct("start_timestamp", "start_partition", "start_offset")
     w = Window.partitionBy(key).orderBy("start_timestamp", "start_partition", "start_offset")
     prev_last = F.lag(F.struct(F.col("last_value").alias("v")), 1).over(w)
-    meets = prev_last.isNotNull() & ~prev_last["v"].eqNullSafe(F.col("first_value"))
-    changes = runs.withColumn("__meet", meets.cast("long")).groupBy(key).agg(
-        (F.sum("changes") + F.sum("__meet")).alias("changes")
+    meets = (prev_last.isNotNull() & ~prev_last["v"].eqNullSafe(F.col("first_value"))).cast("long")
+    return (
+        runs.withColumn("__meet", meets)
+        .groupBy(key)
+        .agg(
+            F.sum("n").alias("messages"),
+            F.min_by(F.struct(F.col("first_value").alias("v")), start)["v"].alias(f"first_{value}"),
+            F.max_by(F.struct(F.col("last_value").alias("v")), start)["v"].alias(f"last_{value}"),
+            (F.sum("changes") + F.sum("__meet")).alias("changes"),
+        )
+        .filter(F.col("changes") >= 1)
     )
-    return stats.join(changes, key).drop("__distinct")
 
 
 def delay_seconds(event_time: str = "call_date_time") -> Column:
