@@ -38,7 +38,9 @@ def count(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.late == "drop":
         result = Q.late_dropped_hourly_counts(env, lookup, args.watermark)
     else:
-        result = Q.enriched_hourly_counts(env, lookup, args.watermark)
+        # A Kafka (topic, partition, offset) is never stored twice, so only a
+        # file-backed topic needs its copies removed.
+        result = Q.enriched_hourly_counts(env, lookup, args.watermark, dedup=not args.kafka)
     handler = BatchTableWriter(args.table) if args.table else None
     query = start(
         result,

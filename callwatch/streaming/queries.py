@@ -45,9 +45,10 @@ def decoded(
       source, where a (topic, partition, offset) cannot occur twice.
     """
     keep = list(keep or [])
+    out = [*keep, *fields, *(["tag"] if with_tag else [])]
     if not envelopes.isStreaming:
-        base = envelopes.dropDuplicates(MESSAGE_KEY) if dedup else envelopes
-        return decode_calls(base, fields=fields, keep=keep, with_tag=with_tag)
+        calls = decode_calls(envelopes, fields=fields, keep=list(dict.fromkeys(keep + MESSAGE_KEY)), with_tag=with_tag)
+        return (calls.distinct() if dedup else calls).select(*out)
     inner_keep = list(dict.fromkeys(keep + MESSAGE_KEY + ["timestamp"]))
     inner_fields = list(dict.fromkeys(fields + ([EVENT_TIME] if event_watermark else [])))
     calls = decode_calls(envelopes, fields=inner_fields, keep=inner_keep, with_tag=with_tag)
@@ -57,19 +58,20 @@ def decoded(
         calls = calls.withWatermark(EVENT_TIME, event_watermark)
     elif dedup:
         calls = calls.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    return calls.select(*keep, *fields, *(["tag"] if with_tag else []))
+    return calls.select(*out)
 
 
-def enriched_hourly_counts(envelopes: DataFrame, lookup: DataFrame, watermark: str = "60 minutes") -> DataFrame:
+def enriched_hourly_counts(envelopes: DataFrame, lookup: DataFrame, watermark: str = "60 minutes", dedup: bool = True) -> DataFrame:
     """Calls per type, disposition, description and event-hour label.
 
     Messages are left-joined to the lookup (stream-static, stateless) and
     counted under a 60-minute event-time watermark. The hour is a label, so
     late messages still count and groups are never evicted (as in a batch
     run); ``late_dropped_hourly_counts`` is the bounded-state variant.
-    Broken messages count in the all-null group.
+    Broken messages count in the all-null group. ``dedup=False`` skips
+    removing copies (for sources that cannot hold any, such as Kafka).
     """
-    calls = decoded(envelopes, [TYPE, "disposition", EVENT_TIME], event_watermark=watermark)
+    calls = decoded(envelopes, [TYPE, "disposition", EVENT_TIME], event_watermark=watermark, dedup=dedup)
     joined = enrich(calls, lookup, how="left")
     return C.hourly_counts(joined, by=[TYPE, "disposition", "description"], time_col=EVENT_TIME)
 
@@ -103,17 +105,19 @@ def late_dropped_hourly_counts(envelopes: DataFrame, lookup: DataFrame, watermar
     )
 
 
-def type_window_counts(envelopes: DataFrame, size_seconds: int = 3600, slide_seconds: int | None = None, watermark: str = "60 minutes") -> DataFrame:
+def type_window_counts(
+    envelopes: DataFrame, size_seconds: int = 3600, slide_seconds: int | None = None, watermark: str = "60 minutes", dedup: bool = True
+) -> DataFrame:
     """Calls of each type per event-time window (tumbling, or sliding when
     ``slide_seconds`` is given), late messages still counted."""
-    calls = decoded(envelopes, [TYPE, EVENT_TIME], event_watermark=watermark)
+    calls = decoded(envelopes, [TYPE, EVENT_TIME], event_watermark=watermark, dedup=dedup)
     return C.window_label_counts(calls, size_seconds, slide_seconds, by=[TYPE], time_col=EVENT_TIME)
 
 
-def hour_label_counts(envelopes: DataFrame, watermark: str = "60 minutes") -> DataFrame:
+def hour_label_counts(envelopes: DataFrame, watermark: str = "60 minutes", dedup: bool = True) -> DataFrame:
     """Messages per event-hour label (null label for messages without an
     event time, broken ones included), late messages still counted."""
-    calls = decoded(envelopes, [EVENT_TIME], event_watermark=watermark)
+    calls = decoded(envelopes, [EVENT_TIME], event_watermark=watermark, dedup=dedup)
     return C.hourly_counts(calls, by=[], time_col=EVENT_TIME)
 
 
