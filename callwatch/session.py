@@ -26,12 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
+    master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a shared folder before running callwatch jobs on a cluster")
     path = tempfile.mkdtemp(prefix="callwatch-")
     spark.conf.set(CHECKPOINT_DIR_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
     return path
 
 

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 BATCH_COL = "batch_id"
 
@@ -62,12 +63,12 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """All batch outputs under ``path`` with a ``batch_id`` column; empty
     (with the schema) when no batch has been written."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType(), True)])
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath) or len(fs.listStatus(hpath)) == 0:
+    try:
+        return spark.read.schema(full).option("basePath", path).parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
 def latest_rows(batches: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
