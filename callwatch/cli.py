@@ -31,8 +31,17 @@ def _source(spark: SparkSession, args: argparse.Namespace):
     return file_topic(spark, args.topic_path, topic=args.topic, max_files_per_trigger=args.max_files_per_trigger)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def count(spark: SparkSession, args: argparse.Namespace) -> None:
     use_utc(spark)
+    # Both settings are recorded in the checkpoint at the first start; a
+    # restart keeps the original values.
+    if args.state_store == "rocksdb":
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    if args.state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(args.state_partitions))
     lookup = read_lookup(spark, args.lookup).cache()
     env = _source(spark, args)
     if args.late == "drop":
@@ -83,6 +92,8 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("--watermark", default="60 minutes")
     c.add_argument("--late", choices=["keep", "drop"], default="keep")
     c.add_argument("--name", default="enriched_hourly_counts")
+    c.add_argument("--state-store", choices=["default", "rocksdb"], default="default", help="rocksdb keeps large state off the heap")
+    c.add_argument("--state-partitions", type=int, default=None, help="partitions of the streaming state (fixed at first start)")
     p = sub.add_parser("publish", help="publish the archive as one message per call")
     p.add_argument("--archive", required=True)
     p.add_argument("--kafka")
