@@ -24,3 +24,17 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of the documents that no model learns from (and for a null id)."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))
+
+
+#: Rows of two long columns that every executor can hold (some tens of megabytes).
+SMALL_ROWS = 500_000
+
+
+def small_or_shuffled(df: DataFrame) -> DataFrame:
+    """Mark a written table of ids for broadcast if it is small; else Spark shuffles it."""
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` written with a column ``row_id`` that identifies its rows from then on, repeated ones too."""
+    return written(df.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
