@@ -177,6 +177,7 @@ def indexes(items: DataFrame) -> Iterator[Index]:
     parts = -(-items.count() // INDEX_ITEMS)
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy("item_id", "text")
+        chosen = chosen.withColumn("text", F.lower("text"))
         yield build_index([(row["item_id"], row["text"]) for row in chosen.collect()])
 
 
@@ -189,7 +190,7 @@ def with_hits(df: DataFrame, index: Index, text: str = "text", keep: list[str] |
     def search(block: tb.Block) -> list[pa.Array]:
         return [pa.array(look_up(index, block), hit)]
 
-    return tb.map_texts(df, text, keep or df.columns, [StructField("hits", ArrayType(HIT))], search)
+    return tb.map_texts(df, F.lower(tb.quoted(text)), keep or df.columns, [StructField("hits", ArrayType(HIT))], search)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

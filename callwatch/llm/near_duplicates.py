@@ -158,7 +158,7 @@ def grouped(df: DataFrame, text: str = "text", keep: list[str] | None = None) ->
     Copies with equal shingles are one item from the start, however many there are.
     Null texts and texts without a word are copies of each other.
     """
-    rows = numbered(df.select(F.struct(*map(tb.quoted, keep or df.columns)).alias("row"), tb.quoted(text).cast("string").alias("text")))
+    rows = numbered(df.select(F.struct(*map(tb.quoted, keep or df.columns)).alias("row"), F.lower(tb.quoted(text)).alias("text")))
     fields = [StructField("bag", LongType()), StructField("bands", ArrayType(LongType()))]
     sketches = written(tb.map_texts(rows, "text", ["row_id"], fields, _sketch).select("row.row_id", "bag", "bands"), "sketches")
     bags = written(sketches.groupBy("bag").agg(F.min("row_id").alias("first")), "bags")
