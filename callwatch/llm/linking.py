@@ -13,30 +13,31 @@ from callwatch.llm.tables import written
 def links(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Similar pairs (``a`` > ``b``) that connect the items sharing a bucket.
 
-    ``members`` has columns ``key`` and ``item``. In each bucket all items are compared
-    with the first one only; those unlike it are compared with the first four of
-    the rest, then sixteen, and so on until none is left. A bucket of copies thus costs one
-    comparison an item, and items unlike each other are all compared. ``similar``
-    returns those of its distinct pairs that are similar enough.
+    ``members`` has columns ``key`` and ``item``. The first item of a bucket is its
+    centre. An item is compared with the smallest and the largest centre of its buckets; if
+    it is like neither, with the first four items of each bucket, then the first sixteen, and
+    so on until it is like one or has met all. A group of copies thus costs a few comparisons
+    an item, and an item without a link has been compared with everything in its buckets.
     """
     first = F.min("item").over(Window.partitionBy("key"))
-    pairs = written(members.distinct().withColumn("centre", first).where("item != centre"), "bucket-pairs")
-    found = written(similar(pairs.select(F.col("item").alias("a"), F.col("centre").alias("b")).distinct()), "links")
-    rest = pairs.join(found, (F.col("item") == F.col("a")) & (F.col("centre") == F.col("b")), "left_anti").select("key", "item")
-    centres = 4
+    size = F.count("item").over(Window.partitionBy("key"))
+    shared = written(members.distinct().select("key", "item", first.alias("centre"), size.alias("size")).where("size > 1"), "buckets")
+    nearest = shared.where("item != centre").groupBy("item").agg(F.min("centre").alias("low"), F.max("centre").alias("high"))
+    pairs = nearest.select(F.col("item").alias("a"), F.explode(F.array_distinct(F.array("low", "high"))).alias("b"))
+    found = written(similar(pairs), "links")
+    reach = 4
+    alone = shared
     while True:
-        size = F.count("item").over(Window.partitionBy("key"))
-        rank = F.row_number().over(Window.partitionBy("key").orderBy("item"))
-        ranked = written(rest.withColumn("size", size).where("size > 1").withColumn("rank", rank), "bucket-rest")
-        if ranked.isEmpty():
+        linked = found.select(F.col("a").alias("item")).union(found.select("b")).distinct()
+        alone = written(alone.join(linked, "item", "left_anti").where(F.col("size") > (2 if reach == 4 else reach // 4)), "unlinked")
+        if alone.isEmpty():
             return found
-        chosen = ranked.where(F.col("rank") <= centres).select("key", F.col("item").alias("centre"))
-        pairs = ranked.join(chosen, "key").where("item > centre").select("key", F.col("item").alias("a"), F.col("centre").alias("b"))
-        more = written(similar(pairs.select("a", "b").distinct()), "links")
-        linked = pairs.join(more, ["a", "b"], "left_semi").select("key", F.col("a").alias("item"))
-        rest = ranked.where(F.col("rank") > centres).join(linked, ["key", "item"], "left_anti").select("key", "item")
-        found = found.union(more)
-        centres *= 4
+        rank = F.row_number().over(Window.partitionBy("key").orderBy("item"))
+        near = shared.withColumn("rank", rank).where((F.col("rank") <= reach) & (F.col("rank") > (0 if reach == 4 else reach // 4)))
+        met = alone.select("key", "item").join(near.select("key", F.col("item").alias("other")), "key").where("item != other")
+        pairs = met.select(F.greatest("item", "other").alias("a"), F.least("item", "other").alias("b")).distinct()
+        found = found.union(written(similar(pairs), "links"))
+        reach *= 4
 
 
 def components(edges: DataFrame) -> DataFrame:
