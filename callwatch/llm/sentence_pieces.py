@@ -27,7 +27,7 @@ from callwatch.llm import textblocks as tb
 from callwatch.llm.tables import read, written
 
 #: Words encoded ahead, at most: the most frequent ones.
-DICTIONARY_WORDS = 1_000_000
+DICTIONARY_WORDS = 200_000
 #: Longer words are left to the tasks.
 WORD_CHARS = 32
 #: What the model writes for a space.
