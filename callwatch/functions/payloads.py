@@ -14,8 +14,6 @@ from pyspark.sql import types as T
 from callwatch.functions.times import parse_date, parse_event_time
 from callwatch.schemas import CALL_FIELDS, DATE_FIELDS, EVENT_TIME_FIELD
 
-CORRUPT = "_corrupt_record"
-
 # Message tags, in the order they are decided.
 TAG_EMPTY = "empty"
 TAG_MALFORMED = "malformed"
@@ -29,8 +27,9 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-def _text_schema(fields: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType(), True) for n in fields] + [T.StructField(CORRUPT, T.StringType(), True)])
+def _wrapped_schema(fields: list[str]) -> T.StructType:
+    found = T.StructType([T.StructField(n, T.StringType(), True) for n in fields] or [T.StructField("_", T.StringType(), True)])
+    return T.StructType([T.StructField("v", T.ArrayType(found), True), T.StructField("end", T.StringType(), True)])
 
 
 def parse_object(text: Column, fields: list[str]) -> tuple[Column, Column]:
@@ -39,11 +38,14 @@ def parse_object(text: Column, fields: list[str]) -> tuple[Column, Column]:
     Returns (struct of the fields, is_object flag). Only the named fields are
     materialised, so the parser skips the rest. ``is_object`` is false for
     broken JSON, a JSON string, array or literal, and text with anything but
-    white space around the object.
+    white space around the object. The parser stops after a complete value, so the
+    text is put inside a larger object whose last field must still be there.
     """
-    parsed = F.from_json(text, _text_schema(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    is_object = parsed.isNotNull() & parsed[CORRUPT].isNull() & text.rlike(r"(?s)^\s*\{.*\}\s*$")
-    return parsed, F.coalesce(is_object, F.lit(False))
+    whole = F.concat(F.lit('{"v":['), text, F.lit('],"end":"1"}'))
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(whole, _wrapped_schema(fields), strict)
+    is_object = (parsed["end"] == "1") & (F.size(parsed["v"]) == 1) & text.rlike(r"(?s)^\s*\{.*\}\s*\z")
+    return F.get(parsed["v"], F.lit(0)), F.coalesce(is_object, F.lit(False))
 
 
 def decode_calls(

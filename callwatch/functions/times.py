@@ -13,13 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO local date-time with zero to six fraction digits, e.g. 2026-03-04T13:45:00.000
-ISO_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 ISO_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 # Compact form of exactly fourteen digits, e.g. 20260304134500
-COMPACT_TIME_REGEX = r"^\d{14}$"
+COMPACT_TIME_REGEX = r"^\d{14}\z"
 COMPACT_TIME_PATTERN = "yyyyMMddHHmmss"
 # A date alone, or followed by T and a time of day.
-DATE_REGEX = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+DATE_REGEX = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?\z"
 
 # Label of the event hour, e.g. 2026/03/04 13
 HOUR_LABEL_PATTERN = "yyyy/MM/dd HH"
@@ -78,10 +78,11 @@ def window_start(ts: Column | str, size_seconds: int, offset_seconds: int = 0) -
 
 def label_udf(fn: Callable, return_type: str = "string") -> Callable[[Column], Column]:
     """Wrap a caller's Python label function (for labels no pattern can express)
-    as an Arrow-batched UDF that passes nulls through without calling it."""
+    as an Arrow-batched UDF that passes nulls through without calling it. The function
+    gets the session's local time, whatever zone the workers or the driver are in."""
 
     def guarded(value):
         return None if value is None else fn(value)
 
     udf = F.udf(guarded, return_type, useArrow=True)
-    return lambda c: udf(_col(c))
+    return lambda c: udf(_col(c).cast("timestamp_ntz"))

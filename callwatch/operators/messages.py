@@ -34,7 +34,7 @@ def latest_per_key(df: DataFrame, key: str, fields: list[str], count_name: str |
 
 
 def _segments(df: DataFrame, key: str, value: str, partitions: int) -> DataFrame:
-    """Ordered runs of each key, one per range partition it spans.
+    """Ordered runs of each key, one per Arrow batch that holds it.
 
     Rows are range-partitioned on (key, timestamp, partition, offset): the
     sampled ranges split a key holding very many messages over several
@@ -47,20 +47,10 @@ def _segments(df: DataFrame, key: str, value: str, partitions: int) -> DataFrame
     cols = [key, value, *ORDER]
 
     def scan(batches):
-        carry = None
+        # A key that goes on in the next batch gives a run in each.
         for pdf in batches:
-            if pdf.empty:
-                continue
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            # The last key of a batch may continue in the next batch.
-            last_key = pdf[key].iloc[-1]
-            done = pdf[pdf[key] != last_key]
-            carry = pdf[pdf[key] == last_key].reset_index(drop=True)
-            if not done.empty:
-                yield _summarise(done)
-        if carry is not None and not carry.empty:
-            yield _summarise(carry)
+            if not pdf.empty:
+                yield _summarise(pdf)
 
     def _summarise(pdf):
         vals = pdf[value]
@@ -92,8 +82,7 @@ def value_history(df: DataFrame, key: str, value: str, partitions: int | None =
     (null counts as a value): message count, first and last value, and the
     number of changes between consecutive messages.
 
-    An ordered scan over range partitions summarises each run of a key (a
-    key spans at most one run per partition); a window over the runs of one
+    An ordered scan over range partitions summarises each run of a key; a window over the runs of one
     key adds the changes where runs meet. A key holds two distinct values
     exactly when it has at least one change.
     """

@@ -15,7 +15,7 @@ from callwatch.sources.progress import read_progress
 from callwatch.sources.topic import distinct_messages, file_topic
 
 # The archive's reporting span: 30 days (720 hourly buckets) of March 2026.
-SPAN_ORIGIN = dt.datetime(2026, 3, 1, 0, 0, 0)
+SPAN_ORIGIN = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 SPAN_DAYS = 30
 SPAN_HOURS = 720
 HOUR_SECONDS = 3600
@@ -33,9 +33,11 @@ def lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lookup(spark, table_path(tables_dir, "radio_codes"))
 
 
-def envelopes(spark: SparkSession, tables_dir: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+def envelopes(
+    spark: SparkSession, tables_dir: str, streaming: bool = False, max_files_per_trigger: int | None = None, topic: str | None = None
+) -> DataFrame:
     use_utc(spark)
-    return file_topic(spark, table_path(tables_dir, "topic_messages"), streaming=streaming, max_files_per_trigger=max_files_per_trigger)
+    return file_topic(spark, table_path(tables_dir, "topic_messages"), topic=topic, streaming=streaming, max_files_per_trigger=max_files_per_trigger)
 
 
 def messages(

@@ -95,7 +95,7 @@ def recorded_progress(spark: SparkSession, tables_dir: str, config: str = "file_
             query.awaitTermination()
             if query.exception() is not None:
                 raise query.exception()
-            if not recorder.wait_for(len(query.recentProgress)):
+            if query.lastProgress and not recorder.wait_for_batch(query.lastProgress["batchId"]):
                 raise TimeoutError("progress events were not all delivered")
     finally:
         spark.streams.removeListener(recorder)
@@ -181,7 +181,7 @@ def current_calls_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "current_calls_upsert")
     table = os.path.join(folder, "current_calls")
     env = envelopes(spark, tables_dir, streaming=True)
-    result = Q.decoded(env, ["crime_id", TYPE, "disposition", "call_date_time"], keep=["partition", "offset", "timestamp"])
+    result = Q.decoded(env, ["crime_id", TYPE, "disposition", "call_date_time"], keep=["partition", "offset", "timestamp"], dedup=False)
     with LoadedLookup(spark, tables_dir) as codes:
         writer = BatchTableWriter(table, transform=lambda batch, _id: Q.newest_per_call(batch, codes))
         run_available(result, os.path.join(folder, "checkpoint"), output_mode="append", handler=writer, no_data_batches=False)

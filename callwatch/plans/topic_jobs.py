@@ -14,7 +14,7 @@ from callwatch.functions.payloads import TAG_MALFORMED, extract_fields
 from callwatch.operators import messages as M
 from callwatch.plans.common import envelopes, messages
 from callwatch.schemas import CALL_FIELDS, MESSAGE_KEY
-from callwatch.sources.topic import inspect, replay
+from callwatch.sources.topic import DEFAULT_TOPIC, inspect, replay
 
 TYPE = "original_crime_type_name"
 
@@ -69,7 +69,7 @@ def json_field(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_replay(spark: SparkSession, tables_dir: str, start: str | Mapping[int, int] = "earliest") -> DataFrame:
     """The topic re-read from a start offset per partition, or the earliest."""
-    return replay(envelopes(spark, tables_dir), start).distinct()
+    return replay(envelopes(spark, tables_dir, topic=DEFAULT_TOPIC), start).distinct()
 
 
 def topic_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:

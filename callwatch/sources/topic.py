@@ -16,6 +16,9 @@ from callwatch.schemas import ENVELOPE_SCHEMA, MESSAGE_KEY
 
 DEFAULT_TOPIC = "dispatch.calls-for-service"
 
+#: How long a stream remembers a message; longer than a replay of the topic takes.
+ARRIVAL_DELAY = "1 day"
+
 
 def kafka_topic(
     spark: SparkSession,
@@ -54,9 +57,10 @@ def kafka_topic(
 
 
 def _stream_path(path: str) -> str:
-    # A streaming file source needs a folder or a glob; a glob also covers a
-    # single-file dump.
-    return path if any(ch in path for ch in "*?[{") else path.rstrip("/") + "*"
+    # A streaming file source needs a folder or a glob. A glob that matches the
+    # path alone also covers a single-file dump, and no neighbour of like name.
+    path = path.rstrip("/")
+    return path if any(ch in path for ch in "*?[{") else f"{path[:-1]}[{path[-1]}]"
 
 
 def file_topic(
@@ -109,16 +113,26 @@ def replay(df: DataFrame, start: str | Mapping[int, int] = "earliest") -> DataFr
     return df.filter(from_offsets(start))
 
 
-def distinct_messages(df: DataFrame, dedup_delay: str = "2 hours") -> DataFrame:
+def one_per_message(df: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
+    """Remove copies from a stream, remembering each message for ``delay`` after its arrival.
+
+    The watermark follows the time of arrival, not the producer's: messages of a slower
+    partition or of an old file are never late. Copies that arrive further apart than the
+    delay count twice.
+    """
+    seen = df.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", delay)
+    return seen.dropDuplicatesWithinWatermark(MESSAGE_KEY).drop("seen_at")
+
+
+def distinct_messages(df: DataFrame, dedup_delay: str = ARRIVAL_DELAY) -> DataFrame:
     """One row per message: rows alike in (topic, partition, offset) are copies.
 
     Batch: a distinct on the message key (an aggregate with map-side combine;
     the key is unique per message, so it cannot skew). Streaming: the same,
-    with state kept only ``dedup_delay`` past the producer time, so state
-    stays bounded; copies must arrive within that delay of each other.
+    see ``one_per_message``.
     """
     if df.isStreaming:
-        return df.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+        return one_per_message(df, dedup_delay)
     return df.dropDuplicates(MESSAGE_KEY)
 
 

@@ -65,6 +65,7 @@ class ProgressRecorder(StreamingQueryListener):
         self.folder = folder
         self.config = config
         self.written = 0
+        self.last_batch = -1
 
     def onQueryStarted(self, event) -> None:
         pass
@@ -75,6 +76,7 @@ class ProgressRecorder(StreamingQueryListener):
         name = f"progress-{record['run_id']}-{record['batch_id']}.json"
         _write_text(self.spark, os.path.join(self.folder, name), json.dumps(record) + "\n")
         self.written += 1
+        self.last_batch = record["batch_id"]
 
     def wait_for(self, records: int, timeout_seconds: float = 60.0) -> bool:
         """Progress events arrive asynchronously; wait until ``records`` have
@@ -84,6 +86,13 @@ class ProgressRecorder(StreamingQueryListener):
             time.sleep(0.1)
         return self.written >= records
 
+    def wait_for_batch(self, batch_id: int, timeout_seconds: float = 60.0) -> bool:
+        """Wait until the report of a batch is written; reports arrive in the order of batches."""
+        deadline = time.monotonic() + timeout_seconds
+        while self.last_batch < batch_id and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return self.last_batch >= batch_id
+
     def onQueryIdle(self, event) -> None:
         pass
 

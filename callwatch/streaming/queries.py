@@ -16,6 +16,7 @@ from callwatch.operators import calls as C
 from callwatch.operators.joins import enrich
 from callwatch.operators.messages import latest_per_key, tag_counts_per_hour
 from callwatch.schemas import CALL_FIELDS, MESSAGE_KEY
+from callwatch.sources.topic import ARRIVAL_DELAY, one_per_message
 from callwatch.sources.lookup import single_descriptions
 
 TYPE = "original_crime_type_name"
@@ -29,7 +30,7 @@ def decoded(
     keep: list[str] | None = None,
     with_tag: bool = False,
     event_watermark: str | None = None,
-    dedup_delay: str = "2 hours",
+    dedup_delay: str = ARRIVAL_DELAY,
     dedup: bool = True,
 ) -> DataFrame:
     """Distinct messages decoded into ``fields``.
@@ -37,8 +38,8 @@ def decoded(
     Spark allows one watermark per chain of stateful operators, so copies
     are removed in one of two ways on a stream:
 
-    * without ``event_watermark``: under a watermark on the producer time
-      (copies of a message share it), so dedup state stays bounded;
+    * without ``event_watermark``: under a watermark on the time of arrival, so
+      dedup state stays bounded and no message is ever too late;
     * with ``event_watermark``: exactly, before the event-time watermark on
       call_date_time is declared, so that late messages still count. This
       dedup state holds one key per message; pass ``dedup=False`` for a Kafka
@@ -57,7 +58,7 @@ def decoded(
             calls = calls.dropDuplicates(MESSAGE_KEY)
         calls = calls.withWatermark(EVENT_TIME, event_watermark)
     elif dedup:
-        calls = calls.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+        calls = one_per_message(calls, dedup_delay)
     return calls.select(*out)
 
 
