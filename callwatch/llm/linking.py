@@ -10,32 +10,43 @@ from pyspark.sql import functions as F
 from callwatch.llm.tables import written
 
 
-def links(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Similar pairs (``a`` > ``b``) that connect the items sharing a bucket.
+def links(
+    members: DataFrame, similar: Callable[[DataFrame], DataFrame], closer: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Similar pairs (``a``, ``b``) that connect the items sharing a bucket.
 
-    ``members`` has columns ``key`` and ``item``. In each bucket all items are compared
-    with the first one only; those unlike it are compared with the first four of
-    the rest, then sixteen, and so on until none is left. A bucket of copies thus costs one
-    comparison an item, and items unlike each other are all compared. ``similar``
+    ``members`` has columns ``key`` and ``item``, an item at most once in a bucket. In
+    each bucket all items are compared with its most central one only, the one with the
+    most neighbours over all its buckets: near copies of one original are mostly
+    similar to it, less so to each other. Items unlike it are compared with the four most
+    central of the rest, then sixteen, and so on until none is left. ``similar``
     returns those of its distinct pairs that are similar enough.
+
+    ``closer``, if given, puts the items (``item``) unlike their first centre into new
+    buckets that only more similar items share, so that fewer of them meet in vain.
     """
-    first = F.min("item").over(Window.partitionBy("key"))
-    pairs = written(members.distinct().withColumn("centre", first).where("item != centre"), "bucket-pairs")
-    found = written(similar(pairs.select(F.col("item").alias("a"), F.col("centre").alias("b")).distinct()), "links")
-    rest = pairs.join(found, (F.col("item") == F.col("a")) & (F.col("centre") == F.col("b")), "left_anti").select("key", "item")
-    centres = 4
+    by_key = Window.partitionBy("key")
+    order = by_key.orderBy(F.desc("neighbours"), "item")
+
+    def central(members: DataFrame) -> DataFrame:
+        shared = members.withColumn("size", F.count("item").over(by_key)).where("size > 1")
+        return shared.select("key", "item", F.sum("size").over(Window.partitionBy("item")).alias("neighbours"))
+
+    rest, found, centres = central(members), None, 1
     while True:
-        size = F.count("item").over(Window.partitionBy("key"))
-        rank = F.row_number().over(Window.partitionBy("key").orderBy("item"))
-        ranked = written(rest.withColumn("size", size).where("size > 1").withColumn("rank", rank), "bucket-rest")
-        if ranked.isEmpty():
+        sized = rest.withColumn("size", F.count("item").over(by_key)).where("size > 1")
+        ranked = written(sized.withColumn("rank", F.row_number().over(order)), "buckets")
+        if found is not None and ranked.isEmpty():
             return found
-        chosen = ranked.where(F.col("rank") <= centres).select("key", F.col("item").alias("centre"))
-        pairs = ranked.join(chosen, "key").where("item > centre").select("key", F.col("item").alias("a"), F.col("centre").alias("b"))
+        chosen = ranked.where(F.col("rank") <= centres).select("key", F.col("item").alias("b"), F.col("rank").alias("place"))
+        pairs = ranked.join(chosen, "key").where("rank > place").select("key", F.col("item").alias("a"), "b")
         more = written(similar(pairs.select("a", "b").distinct()), "links")
         linked = pairs.join(more, ["a", "b"], "left_semi").select("key", F.col("a").alias("item"))
-        rest = ranked.where(F.col("rank") > centres).join(linked, ["key", "item"], "left_anti").select("key", "item")
-        found = found.union(more)
+        rest = ranked.where(F.col("rank") > centres).join(linked, ["key", "item"], "left_anti").select("key", "item", "neighbours")
+        if found is None and closer:
+            alone = rest.withColumn("size", F.count("item").over(by_key)).where("size > 1")
+            rest = central(closer(written(alone.select("item").distinct(), "unlike-centre")))
+        found = more if found is None else found.union(more)
         centres *= 4
 
 

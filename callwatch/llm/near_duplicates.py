@@ -8,7 +8,9 @@ probability of their weighted Jaccard similarity. Weights are cut into doubling
 levels with a process each, so a shingle that occurs a thousand times needs ten
 processes, and a process stops as soon as its points come too late to matter.
 
-Documents that agree in a band of components are compared shingle by shingle.
+Documents that agree in a band of components are compared shingle by shingle. Those
+unlike the most central document of their bucket get longer signatures, whose bands
+keep apart what shares a long passage but is not alike.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ SIMILARITY = 0.8
 #: Documents as similar as the limit share one of the bands with a probability of 0.9998.
 BANDS, BAND_WIDTH = 16, 4
 COMPONENTS = BANDS * BAND_WIDTH
+#: Longer bands, for the documents that short ones bring together in vain; the same probability at the limit.
+CLOSE_BANDS, CLOSE_WIDTH = 75, 10
 
 _WORD_BYTES = tb.byte_table((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -59,8 +63,10 @@ def shingles(block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def weighted(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles per text with their number of occurrences."""
+    """Distinct shingles per text, text by text, with their number of occurrences."""
     _, first, counts = np.unique(tb.keyed(hashes, owner), return_index=True, return_counts=True)
+    order = np.argsort(first)
+    first, counts = first[order], counts[order]
     return hashes[first], owner[first], counts
 
 
@@ -94,17 +100,44 @@ def signatures(items: np.ndarray, owner: np.ndarray, weights: np.ndarray, texts:
     return times.reshape(texts, size)
 
 
+def band_hashes(items: np.ndarray, owner: np.ndarray, weights: np.ndarray, texts: int, bands: int, width: int) -> np.ndarray:
+    """Texts x bands: a hash of each band of the signatures."""
+    found = []
+    for first in range(0, texts, 1000):  # bounds the memory that very short texts take
+        part = slice(*np.searchsorted(owner, [first, first + 1000]))
+        size = min(1000, texts - first)
+        parts = signatures(items[part], owner[part] - first, weights[part], size, bands * width)
+        parts = parts.view(np.uint64).reshape(size, bands, width)
+        hashes = np.broadcast_to(np.arange(bands, dtype=np.uint64), parts.shape[:2])
+        for k in range(width):
+            hashes = tb.mixed(hashes * _STEP + parts[:, :, k])
+        found.append(hashes)
+    return np.concatenate(found)
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(values) + 1) * values.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.ravel().view(np.int64)))
+
+
 def _sketch(block: tb.Block) -> list[pa.Array]:
     """A hash of the text's whole bag of shingles, and one of each band of its signature."""
     items, owner, weights = weighted(*shingles(block))
     bag = np.zeros(len(block), np.uint64)
     np.add.at(bag, owner, tb.mixed(items + weights.astype(np.uint64) * _STEP))
-    parts = signatures(items, owner, weights, len(block)).view(np.uint64).reshape(len(block), BANDS, BAND_WIDTH)
-    bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), parts.shape[:2])
-    for k in range(BAND_WIDTH):
-        bands = tb.mixed(bands * _STEP + parts[:, :, k])
-    offsets = np.arange(len(block) + 1) * BANDS
-    return [pa.array(bag.view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bands.ravel().view(np.int64)))]
+    return [pa.array(bag.view(np.int64)), _lists(band_hashes(items, owner, weights, len(block), BANDS, BAND_WIDTH))]
+
+
+def close_buckets(items: DataFrame, texts: DataFrame) -> DataFrame:
+    """Buckets (``key``, ``item``) of the longer bands, for the texts whose row ids are in ``items``."""
+
+    def sketch(block: tb.Block) -> list[pa.Array]:
+        return [_lists(band_hashes(*weighted(*shingles(block)), len(block), CLOSE_BANDS, CLOSE_WIDTH))]
+
+    wanted = small_or_shuffled(items.select(F.col("item").alias("row_id")))
+    chosen = texts.select("row_id", "text").join(wanted, "row_id", "left_semi")
+    bands = tb.map_texts(chosen, "text", ["row_id"], [StructField("bands", ArrayType(LongType()))], sketch)
+    return written(bands.select("row.row_id", "bands"), "close-bands").select(F.explode("bands").alias("key"), F.col("row_id").alias("item"))
 
 
 def _counted(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -164,7 +197,7 @@ def grouped(df: DataFrame, text: str = "text", keep: list[str] | None = None) ->
     bags = written(sketches.groupBy("bag").agg(F.min("row_id").alias("first")), "bags")
     firsts = sketches.join(bags.select(F.col("first").alias("row_id")), "row_id", "left_semi")
     members = firsts.select(F.explode("bands").alias("key"), F.col("row_id").alias("item"))
-    groups = components(links(members, lambda pairs: similar_pairs(pairs, rows)))
+    groups = components(links(members, lambda pairs: similar_pairs(pairs, rows), lambda items: close_buckets(items, rows)))
     roots = bags.join(groups, F.col("first") == F.col("item"), "left").select("bag", F.coalesce("root", "first").alias("group"))
     found = sketches.select("row_id", "bag").join(roots, "bag").select("row_id", "group")
     return rows.join(found, "row_id").select("row", "row_id", "group")
