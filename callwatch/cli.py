@@ -21,6 +21,7 @@ from callwatch.session import use_utc
 from callwatch.sources.lookup import read_lookup
 from callwatch.sources.topic import DEFAULT_TOPIC, file_topic, kafka_topic
 from callwatch.streaming import queries as Q
+from callwatch.streaming.progress import ProgressRecorder
 from callwatch.streaming.runner import start
 from callwatch.streaming.sinks import BatchTableWriter
 
@@ -51,6 +52,9 @@ def count(spark: SparkSession, args: argparse.Namespace) -> None:
         # file-backed topic needs its copies removed.
         result = Q.enriched_hourly_counts(env, lookup, args.watermark, dedup=not args.kafka)
     handler = BatchTableWriter(args.table) if args.table else None
+    recorder = ProgressRecorder(spark, args.progress, args.progress_label) if args.progress else None
+    if recorder:
+        spark.streams.addListener(recorder)
     query = start(
         result,
         args.checkpoint,
@@ -61,14 +65,20 @@ def count(spark: SparkSession, args: argparse.Namespace) -> None:
         query_name=args.name,
         options=None if handler else {"truncate": "false"},
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        if recorder:
+            if query.lastProgress:
+                recorder.wait_for_batch(query.lastProgress["batchId"])
+            spark.streams.removeListener(recorder)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    from callwatch.schemas import CALL_TEXT_SCHEMA
+    from callwatch.sources.archive import read_archive, read_archive_json
     from callwatch.sources.publish import publish_files, publish_kafka
 
-    archive = spark.read.schema(CALL_TEXT_SCHEMA).parquet(args.archive)
+    archive = (read_archive_json if args.archive_format == "json" else read_archive)(spark, args.archive)
     if args.kafka:
         publish_kafka(archive, args.kafka, args.topic)
     else:
@@ -88,6 +98,8 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("--lookup", required=True)
     c.add_argument("--checkpoint", required=True)
     c.add_argument("--table", help="folder of the count table; omit to print to the console")
+    c.add_argument("--progress", help="folder for one JSON progress record per batch")
+    c.add_argument("--progress-label", default="default", help="name of the settings under test, kept in every record")
     c.add_argument("--trigger", default="10 seconds")
     c.add_argument("--watermark", default="60 minutes")
     c.add_argument("--late", choices=["keep", "drop"], default="keep")
@@ -96,6 +108,7 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("--state-partitions", type=int, default=None, help="partitions of the streaming state (fixed at first start)")
     p = sub.add_parser("publish", help="publish the archive as one message per call")
     p.add_argument("--archive", required=True)
+    p.add_argument("--archive-format", choices=["parquet", "json"], default="parquet", help="json: files that each hold one array of calls")
     p.add_argument("--kafka")
     p.add_argument("--out", help="folder for a file-backed topic when --kafka is not given")
     p.add_argument("--topic", default=DEFAULT_TOPIC)

@@ -2,6 +2,7 @@
 long-lived count on it until the query is stopped."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 import threading
@@ -21,6 +22,17 @@ def test_publish_writes_a_readable_topic(spark, sf001):
     assert topic.select("partition", "offset").distinct().count() == topic.count()
 
 
+def test_publish_reads_json_arrays(spark):
+    work = tempfile.mkdtemp(prefix="cli-publish-")
+    archive, out = os.path.join(work, "calls.json"), os.path.join(work, "topic")
+    with open(archive, "w") as file:
+        json.dump([{"crime_id": "1"}, {"crime_id": "2", "disposition": "CLR"}], file, indent=1)
+    assert main(["publish", "--archive", archive, "--archive-format", "json", "--out", out]) == 0
+    got = [json.loads(r.value) for r in file_topic(spark, out, streaming=False).collect()]
+    assert sorted((m["crime_id"], m["disposition"]) for m in got if m["disposition"]) == [("2", "CLR")]
+    assert len(got) == 2
+
+
 def test_count_runs_until_stopped(spark):
     work = tempfile.mkdtemp(prefix="cli-count-")
     topic, table = os.path.join(work, "topic"), os.path.join(work, "counts")
@@ -29,6 +41,7 @@ def test_count_runs_until_stopped(spark):
     lookup = os.path.join(work, "codes.parquet")
     write_lookup(lookup, [("CLR", "Cleared")])
     args = ["count", "--topic-path", topic, "--lookup", lookup, "--checkpoint", os.path.join(work, "cp"), "--table", table, "--trigger", "1 second"]
+    args += ["--progress", os.path.join(work, "progress"), "--progress-label", "trial"]
     runner = threading.Thread(target=main, args=(args,), daemon=True)
     runner.start()
     def written():
@@ -49,3 +62,6 @@ def test_count_runs_until_stopped(spark):
     schema = spark.read.parquet(os.path.join(table, done[0])).schema
     final = latest_rows(read_batches(spark, table, schema), ["original_crime_type_name", "disposition", "description", "call_date_hour"])
     assert [(r.description, r["count"]) for r in final.collect()] == [("Cleared", 5)]
+    reports = spark.read.json(os.path.join(work, "progress")).collect()
+    assert {r["config"] for r in reports} == {"trial"}
+    assert sum(r["num_input_rows"] for r in reports) == 5
