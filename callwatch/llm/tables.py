@@ -10,10 +10,11 @@ from callwatch.session import run_dir, table_path
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the shared folder of ``spark.checkpoint.dir``
-    and read again: later steps start from the files, also after an executor is lost."""
+    and read again: later steps start from the files, also after an executor is lost.
+    Zstandard takes about half the space that the default codec takes for texts."""
     spark = df.sparkSession
     path = run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -26,13 +27,16 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))
 
 
-#: Rows of two long columns that every executor can hold (some tens of megabytes).
+#: Rows of two or three numbers that every executor can hold (some tens of megabytes).
 SMALL_ROWS = 500_000
 
 
-def small_or_shuffled(df: DataFrame) -> DataFrame:
-    """Mark a written table of ids for broadcast if it is small; else Spark shuffles it."""
-    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+def small_or_shuffled(df: DataFrame, size: str = "1") -> DataFrame:
+    """Mark a written table of ids for broadcast if it is small; else Spark shuffles it.
+
+    ``size`` is an SQL expression for the rows that a row counts as, if it holds an array.
+    A broadcast spares the other side, often all texts, from being shuffled."""
+    return F.broadcast(df) if (df.agg(F.expr(f"sum({size})")).first()[0] or 0) <= SMALL_ROWS else df
 
 
 def numbered(df: DataFrame) -> DataFrame:
