@@ -199,8 +199,8 @@ def grouped(df: DataFrame, text: str = "text", keep: list[str] | None = None) ->
     members = firsts.select(F.explode("bands").alias("key"), F.col("row_id").alias("item"))
     groups = components(links(members, lambda pairs: similar_pairs(pairs, rows), lambda items: close_buckets(items, rows)))
     roots = bags.join(groups, F.col("first") == F.col("item"), "left").select("bag", F.coalesce("root", "first").alias("group"))
-    found = sketches.select("row_id", "bag").join(roots, "bag").select("row_id", "group")
-    return rows.join(found, "row_id").select("row", "row_id", "group")
+    found = written(sketches.select("row_id", "bag").join(roots, "bag").select("row_id", "group"), "row-groups")
+    return rows.join(small_or_shuffled(found), "row_id").select("row", "row_id", "group")
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
