@@ -164,8 +164,7 @@ def clean_samples(series: DataFrame, samples: DataFrame) -> DataFrame:
     every known series is present, one row with a null ``n`` when it has no
     samples. Carries n_samples and dt from the series table."""
     distinct = samples.groupBy("series_id", "n").agg(F.first("value", ignorenulls=False).alias("value"))
-    meta = bounded_broadcast(series.select("series_id", "n_samples", "dt"))
-    return meta.join(distinct, "series_id", "left").select("series_id", "n_samples", "dt", "n", "value")
+    return series.select("series_id", "n_samples", "dt").join(distinct, "series_id", "left").select("series_id", "n_samples", "dt", "n", "value")
 
 
 def sample_quality(series: DataFrame, samples: DataFrame) -> DataFrame:

@@ -176,13 +176,10 @@ def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     raw = read_archive(spark, table_path(tables_dir, "call_archive"))
     out = run_dir(spark, "archive_ingest")
+    # Scanned twice: parsing again is cheaper than keeping the whole archive on the executors.
     tagged = raw.withColumn("reason", quarantine_reason())
-    tagged = tagged.persist()
-    try:
-        typed_calls(tagged.filter(F.col("reason").isNull())).write.parquet(os.path.join(out, "calls"))
-        tagged.filter(F.col("reason").isNotNull()).write.parquet(os.path.join(out, "quarantine"))
-    finally:
-        tagged.unpersist()
+    typed_calls(tagged.filter(F.col("reason").isNull())).write.parquet(os.path.join(out, "calls"))
+    tagged.filter(F.col("reason").isNotNull()).write.parquet(os.path.join(out, "quarantine"))
     return spark.read.parquet(os.path.join(out, "calls"))
 
 
