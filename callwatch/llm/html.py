@@ -3,7 +3,9 @@
 Markup is stripped to one line per block element; menus, scripts and other parts
 that are never article text leave blank lines instead. The text length summed over
 a few neighbouring lines then surges where the article begins and dives where it
-ends; everything between the two points is kept, short lines too.
+ends; everything between the two points is kept, short lines too. An advert in
+mid-article makes the sum dive early, so the other lines of an element in which the
+text surges are kept as well.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +39,9 @@ MARKUP = re.compile(
 #: Elements inside a line of text; every other tag ends the line.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold the parts of a page; all that stands in an article belongs together.
+ARTICLES = {"article", "main"}
+CONTAINERS = {*ARTICLES, "div", "section", "td"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 #: Elements and class, id or role words of what surrounds an article.
@@ -54,30 +60,37 @@ def _is_aside(tag: str, attributes: str) -> bool:
     return "=" in attributes and any(ASIDE_WORDS.search("".join(m)) for m in ATTRIBUTE.findall(attributes))
 
 
-def lines(page: str, everything: bool = False) -> tuple[list[tuple[str, int]], bool]:
-    """The page as (text, characters outside links) lines, and whether it marks its article.
+class Line(NamedTuple):
+    text: str
+    #: Characters that count as running text: in an article all, elsewhere those outside links.
+    length: int
+    #: Number of the element that holds the line, 0 for the page itself.
+    container: int
 
-    Unless ``everything`` is asked for, surrounding parts become blank lines, and so
-    does all that stands outside the article elements of a page that has them. A part
-    whose end tag is missing ends where an article begins.
+
+def lines(page: str, everything: bool = False) -> list[Line]:
+    """The lines of a page. Unless ``everything`` is asked for, surrounding parts and the
+    borders of articles become blank lines. A part whose end tag is missing ends where an
+    article begins.
     """
-    found: list[tuple[str, int]] = []
-    marked = not everything and re.search(r"<(?:article|main)\b", page, re.IGNORECASE) is not None
+    found: list[Line] = []
+    gap = [Line("", 0, -1)] * WINDOW_LINES
     parts: list[str] = []
     linked, in_link, article = 0, False, 0
     aside, depth, heading = "", 0, False
+    opened, containers = [("", 0)], 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, max(0, len(text) - linked)))
+            found.append(Line(text, len(text) if article else max(0, len(text) - linked), opened[-1][1]))
         parts.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if (not aside or heading) and (article or not marked):
+        if not aside or heading:
             parts.append(text)
             linked += len(text) * in_link
 
@@ -93,50 +106,68 @@ def lines(page: str, everything: bool = False) -> tuple[list[tuple[str, int]], b
             close()
         elif name == "br":
             add(" ")
-        if name in ("article", "main"):
-            article = max(0, article + (-1 if closing else 1))
+        surrounding = False
+        if name in ARTICLES:
+            before, article = article, max(0, article + (-1 if closing else 1))
             aside = ""
+            if not (before and article):
+                found += gap
         elif aside:
             # An article's own header may hold its title.
             heading = aside == "header" and article > 0 and (name in HEADINGS and not closing)
+            surrounding = True
             if name == aside:
                 depth += -1 if closing else 1
                 if not depth:
                     aside = ""
-                    found += [("", 0)] * WINDOW_LINES
+                    found += gap
         elif not (closing or everything or name in VOID) and _is_aside(name, tag[4] or tag[7] or ""):
             close()
-            aside, depth = name, 1
+            aside, depth, surrounding = name, 1, True
+        if name in CONTAINERS and not surrounding:
+            if not closing:
+                containers += 1
+                inner = article > (name in ARTICLES)
+                opened.append((name, opened[-1][1] if inner else containers))
+            elif (at := next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == name), 0)):
+                del opened[at:]
         if name == "a":
             in_link = not closing
     add(page[end:])
     close()
-    return found, marked
+    return found
+
+
+def _sums(lengths: list[int]) -> list[int]:
+    """For each line the length of the line block that it begins."""
+    return [sum(lengths[i : i + WINDOW_LINES]) for i in range(len(lengths))]
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
-    found, marked = lines(page or "")
-    least = 1 if marked else SURGE_CHARS
-    lengths = [n if not marked else len(text) for text, n in found] + [0] * WINDOW_LINES
-    sums = [sum(lengths[i : i + WINDOW_LINES]) for i in range(len(found))]
-    kept: list[str] = []
+    found = lines(page or "")
+    kept: set[int] = set()
     inside = False
-    for (text, _), length, block in zip(found, lengths, sums, strict=False):
+    for i, block in enumerate(_sums([line.length for line in found])):
         # A surge needs text on its own line; the dive is where the next lines hold none.
-        inside = (inside and block > 0) or (block >= least and length > 0)
-        if inside and text:
-            kept.append(text)
-    if not kept and any(lengths):
-        # A page of a few words: its longest stretch of lines.
-        best = max(range(len(found)), key=sums.__getitem__)
-        kept = [text for text, n in found[best : best + WINDOW_LINES] if n]
-    return "\n".join(kept)
+        inside = (inside and block > 0) or (block >= SURGE_CHARS and found[i].length > 0)
+        if inside:
+            kept.add(i)
+    held: dict[int, list[int]] = {}
+    for i, line in enumerate(found):
+        if line.length:
+            held.setdefault(line.container, []).append(i)
+    # The element with the most text counts as one with a surge: a poem or a list may have short lines only.
+    most = max(held, key=lambda c: sum(found[i].length for i in held[c]), default=None)
+    for container, own in held.items():
+        if container == most or max(_sums([found[i].length for i in own])) >= SURGE_CHARS:
+            kept.update(own)
+    return "\n".join(found[i].text for i in sorted(kept) if found[i].text)
 
 
 def visible_text(page: str) -> str:
     """All readable text of a page, one line per block."""
-    return "\n".join(text for text, _ in lines(page, everything=True)[0] if text)
+    return "\n".join(line.text for line in lines(page, everything=True) if line.text)
 
 
 def extracted(df: DataFrame, page: str = "html", keep: list[str] | None = None) -> DataFrame:

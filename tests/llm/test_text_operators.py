@@ -132,6 +132,19 @@ def test_main_text():
     assert [html.main_text(x) for x in (None, "", "<p", "<p>tiny")] == ["", "", "<p", "tiny"]
 
 
+def test_short_lines_of_an_article_stay():
+    long = "This paragraph is long enough to make the text surge, as it has well over eighty characters in it."
+    poem = ["Rain on tin", "Late bus", "No one", "A lamp", "Then dawn"]
+    menu = "<nav><a href=x>Home</a></nav><div><a href=a>One</a> <a href=b>Two</a></div>"
+    for tag in ("div", "article"):
+        assert html.main_text(f"{menu}<{tag}>{''.join(f'<p>{x}</p>' for x in poem)}</{tag}>") == "\n".join(poem)
+        advert = "<div class='ad'><p>Buy</p></div>"
+        page = f"{menu}<{tag}><p>Intro</p>{advert}<p>{long}</p>{advert}<p>Short.</p>{advert}<p>{long}</p>{advert}<p>The end.</p></{tag}>"
+        assert html.main_text(page) == f"Intro\n{long}\nShort.\n{long}\nThe end."
+    # A teaser in an article element doesn't hide the text beside it.
+    assert long in html.main_text(f"<article><p>Teaser</p></article><div><p>{long}</p></div>")
+
+
 def test_warc_records_round_trip(spark, tmp_path):
     head = "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Record-ID: <urn:x:{}>\r\nWARC-Payload-Digest: sha1:abc\r\n\r\n"
     page = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>Grüße</p><p>two</p>"
