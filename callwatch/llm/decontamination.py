@@ -5,7 +5,8 @@ Term weights are divided by the score an item gives itself, so that 1 means all
 an item's words. As in block-max WAND, the items lie in blocks, and each term keeps
 the highest weight it has in a block: only blocks whose summed maxima reach the
 threshold are opened and scored. All items above the threshold are returned, then
-checked for the words of the item's question and answer in their order.
+checked for the words of the item's question and answer in their order. Items of a
+few words must be repeated whole.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ K1, B = 1.2, 0.75
 BLOCK_ITEMS = 8
 #: Items in one index at most; more items make several indexes, each asked by all documents.
 INDEX_ITEMS = 20_000
-#: Items of fewer words are too common to tell a leak by.
-LEAST_WORDS = 8
+#: Parts of shorter items are too common to tell a leak by: the whole question must stand in the passage, then the answer.
+PARTLY_FROM_WORDS = 8
 #: Share of an item's own BM25 score that a passage must reach, and of its question and answer that it must repeat.
 SCORE, QUESTION_OVERLAP, ANSWER_OVERLAP = 0.5, 0.5, 0.5
 
@@ -46,7 +47,7 @@ HIT = StructType([
 
 def _words(block: tb.Block) -> tuple[np.ndarray, tb.Spans]:
     data = tb.lowered(block.data)
-    words = tb.word_spans(block, _WORD_BYTES[data])
+    words = tb.words_or_characters(block, _WORD_BYTES[data])
     return tb.span_hashes(data, words.starts, words.ends), words
 
 
@@ -58,9 +59,9 @@ def _hashes(text: str) -> np.ndarray:
 def question_and_answer(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of an item's question and answer: the answer follows the last "answer:" or
     question mark; without one it is the last fifth of the words."""
-    marks = [m.end() for m in re.finditer(r"(?i)\banswer\s*:|\?", text)]
-    if marks and len(answer := _hashes(text[marks[-1] :])):
-        return _hashes(text[: marks[-1]]), answer
+    marks = list(re.finditer(r"(?i)\banswer\s*:|[?\uFF1F]", text))
+    if marks and len(answer := _hashes(text[marks[-1].end() :])):
+        return _hashes(text[: marks[-1].start()]), answer
     words = _hashes(text)
     cut = len(words) - max(1, len(words) // 5)
     return words[:cut], words[cut:]
@@ -95,8 +96,8 @@ class Index(NamedTuple):
 
 
 def build_index(items: list[tuple[int, str]]) -> Index:
-    """Index (id, text) pairs; items with few words are left out."""
-    worded = [(i, text, words) for i, text in items if len(words := _hashes(text or "")) >= LEAST_WORDS]
+    """Index (id, text) pairs; items without a word are left out."""
+    worded = [(i, text, words) for i, text in items if len(words := _hashes(text or ""))]
     lengths = np.array([len(w) for *_, w in worded])
     counted = [np.unique(w, return_counts=True) for *_, w in worded]
     terms = tb.HashSet.of(np.concatenate([w for w, _ in counted]) if counted else np.zeros(0, np.uint64))
@@ -114,7 +115,7 @@ def build_index(items: list[tuple[int, str]]) -> Index:
     np.maximum.at(highest, inverse, weight)
     maxima = Lists.of(len(terms.values), cell // (len(worded) + 1), cell % (len(worded) + 1), highest)
     parts = [question_and_answer(text) for _, text, _ in worded]
-    return Index([i for i, *_ in worded], terms, postings, maxima, parts, int(lengths.max(initial=1)))
+    return Index([i for i, *_ in worded], terms, postings, maxima, parts, int(lengths.max(initial=PARTLY_FROM_WORDS)))
 
 
 def retrieve(index: Index, passage: np.ndarray, term: np.ndarray, passages: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,6 +144,20 @@ def overlap(part: np.ndarray, passage: np.ndarray) -> float:
     return float(np.isin(one, two).mean())
 
 
+def _places(part: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """Where all words of a part stand one after another in the passage."""
+    at = np.arange(max(0, len(passage) - len(part) + 1))
+    for k, word in enumerate(part):
+        at = at[passage[at + k] == word]
+    return at
+
+
+def repeats(question: np.ndarray, answer: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether the passage holds the whole question and after it the whole answer."""
+    asked = _places(question, passage)
+    return len(asked) > 0 and bool((_places(answer, passage) >= asked[0] + len(question)).any())
+
+
 def look_up(index: Index, block: tb.Block) -> list[list[dict]]:
     """The verified items of every text, each with its best passage.
 
@@ -165,6 +180,8 @@ def look_up(index: Index, block: tb.Block) -> list[list[dict]]:
         for i, p, k, s in zip(text.tolist(), passage.tolist(), item.tolist(), score.tolist(), strict=True):
             start = int(p - piece_first[i]) * index.longest
             here = hashes[first[i] + start : first[i] + min(start + 2 * index.longest, int(counts[i]))]
+            if sum(map(len, index.parts[k])) < PARTLY_FROM_WORDS and not repeats(*index.parts[k], here):
+                continue
             question, answer = (overlap(part, here) for part in index.parts[k])
             if question >= QUESTION_OVERLAP and answer >= ANSWER_OVERLAP and s > hits[i].get(k, {"score": 0})["score"]:
                 hits[i][k] = {"item_id": index.ids[k], "first_word": start, "score": s, "question_overlap": question, "answer_overlap": answer}

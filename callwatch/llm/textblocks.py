@@ -119,6 +119,36 @@ def word_spans(block: Block, inside: np.ndarray) -> Spans:
     return Spans(starts, np.flatnonzero(last) + 1, owner)
 
 
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where characters of scripts without spaces between words begin and end, and where their punctuation begins."""
+    at = np.flatnonzero(data >= 0xE0)
+    one, two, three = (data[np.minimum(at + k, len(data) - 1)] for k in range(3))
+    # U+3000 to U+303F but for the signs that stand for a character, and the full-width forms of ASCII punctuation.
+    marks = (one == 0xE3) & (two == 0x80) & ~((three >= 0x85) & (three <= 0x87))
+    marks |= (one == 0xEF) & (two == 0xBC) & ((three <= 0x8F) | ((three >= 0x9A) & (three <= 0xA0)))
+    east_asian = ((one >= 0xE3) & (one <= 0xE9)) | ((one == 0xF0) & (two >= 0xA0))
+    thai_lao = (one == 0xE0) & (two >= 0xB8) & (two <= 0xBB)
+    burmese_khmer = (one == 0xE1) & ((two <= 0x82) | (two == 0x9E) | (two == 0x9F))
+    single = (east_asian | thai_lao | burmese_khmer) & ~marks
+    return at[single], at[single] + np.where(one[single] == 0xF0, 4, 3), at[marks]
+
+
+def words_or_characters(block: Block, inside: np.ndarray) -> Spans:
+    """Like ``word_spans``, but every character of Chinese, Japanese, Thai and other scripts
+    without spaces is a word of its own."""
+    starts, ends, marks = _unspaced(block.data)
+    if not len(starts) + len(marks):
+        return word_spans(block, inside)
+    inside = inside.copy()
+    inside[marks[:, None] + np.arange(3)] = False
+    words = word_spans(block, inside)
+    cuts = np.union1d(starts, ends[ends < len(inside)])
+    cuts = np.setdiff1d(cuts[(cuts > 0) & inside[cuts] & inside[cuts - 1]], words.starts, assume_unique=True)
+    starts = np.union1d(words.starts, cuts)
+    owner = np.repeat(np.arange(len(block)), np.diff(np.searchsorted(starts, block.bounds)))
+    return Spans(starts, np.union1d(words.ends, cuts), owner)
+
+
 def line_spans(block: Block) -> Spans:
     """The pieces between line feeds, empty ones left out."""
     return word_spans(block, block.data != 0x0A)

@@ -80,6 +80,31 @@ def test_benchmark_items_are_found_wherever_they_stand(spark):
     assert list(decontamination.indexes(frame.limit(0))) == []
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    # Made up for the test.
+    items = ["What is the capital of Australia? Canberra", "Who wrote it? Answer: Bo", "日本で一番高い山は何ですか？富士山", "水的化学式？水", "?!"]
+    texts = {
+        "So: what is the capital of Australia? Canberra, of course.": [0],
+        "Canberra is what the capital of Australia is.": [],
+        "Who wrote it? Bo. " + "More words follow here. " * 20: [1],
+        "Bo asked who wrote it.": [],
+        "問題。日本で一番高い山は何ですか？富士山です。": [2],
+        "富士山は高い。": [],
+        "他问：水的化学式？水。": [3],
+    }
+    (index,) = decontamination.indexes(spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    found = decontamination.with_hits(spark.createDataFrame([(t,) for t in texts], "text string"), index).collect()
+    assert {r["row"]["text"]: [h["item_id"] for h in r["hits"]] for r in found} == texts
+
+
+def test_characters_of_scripts_without_spaces_are_words():
+    data = np.frombuffer("ab中文x、é กา".encode() + "中".encode(), np.uint8)
+    block = tb.Block(data, np.array([0, len(data) - 3, len(data)]))
+    words = tb.words_or_characters(block, data != 0x20)
+    assert [data[a:b].tobytes().decode() for a, b in zip(words.starts, words.ends, strict=True)] == ["ab", "中", "文", "x", "é", "ก", "า", "中"]
+    assert words.owner.tolist() == [0] * 7 + [1]
+
+
 def test_block_maxima_lose_no_item():
     rng = random.Random(10)
     vocabulary = _words(rng, 120)
