@@ -63,8 +63,16 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     df = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
     got = {r["doc_id"]: r for r in fuzzy_lines.without_repeated_lines(spark, df, "").collect()}
     assert got[0]["text"] == texts[0] and got[2]["text"] is None and got[3]["text"] == ""
-    assert got[1]["text"].startswith("short one") and line.upper() not in got[1]["text"]
-    assert got[1]["n_chars"] == len(got[1]["text"])
+    assert got[1]["text"] == "" and got[1]["n_chars"] == 0
+
+
+def test_short_lines_and_lines_without_spaces_repeat(spark):
+    # Made up for the test.
+    sentence = "本网站使用的所有文字均为测试而编写没有其他含义"
+    texts = [f"Home\n\nC++\nPage 10\n---\n{sentence}。", f"own\n\n home \nC#\nPage 11\n---\n{sentence}。"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in fuzzy_lines.without_repeated_lines(spark, df, "").collect()}
+    assert got == {0: texts[0], 1: "own\n\nC#\nPage 11"}
 
 
 def test_benchmark_items_are_found_wherever_they_stand(spark):
