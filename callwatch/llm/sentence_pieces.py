@@ -82,11 +82,6 @@ def word_spans(block: tb.Block) -> tb.Spans:
     return tb.Spans(starts, np.append(starts[1:], len(block.data))[: len(starts)], owner)
 
 
-def gathered(starts: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Indexes of consecutive runs, one after another."""
-    return np.repeat(starts - np.cumsum(length) + length, length) + np.arange(length.sum())
-
-
 def word_counts(df: DataFrame, text: Column) -> DataFrame:
     """How often each word occurs in all texts."""
     schema = StructType([StructField("word", StringType()), StructField("n", LongType())])
@@ -94,12 +89,7 @@ def word_counts(df: DataFrame, text: Column) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, block in tb.blocks(batch.column(0), 4 * tb.BLOCK_BYTES):
-                words = word_spans(block)
-                _, first, counts = np.unique(tb.span_hashes(block.data, words.starts, words.ends), return_index=True, return_counts=True)
-                length = words.ends[first] - words.starts[first]
-                offsets = np.append(0, np.cumsum(length)).astype(np.int32)
-                data = block.data[gathered(words.starts[first], length)]
-                strings = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(data))
+                strings, counts = tb.distinct_strings(block, word_spans(block))
                 yield pa.RecordBatch.from_arrays([strings, pa.array(counts)], names=schema.names)
 
     return df.select(text.alias("text")).mapInArrow(count, schema).groupBy("word").agg(F.sum("n").alias("n"))
@@ -200,7 +190,7 @@ class Dictionary(NamedTuple):
         order = np.argsort(hashes)
         offsets = lists.offsets.to_numpy()
         length = np.diff(offsets)[order]
-        ids = lists.values.to_numpy()[gathered(offsets[:-1][order], length)]
+        ids = lists.values.to_numpy()[tb.gathered(offsets[:-1][order], length)]
         return cls(hashes[order], np.append(0, np.cumsum(length)), ids)
 
     def encode(self, block: tb.Block, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -217,7 +207,7 @@ class Dictionary(NamedTuple):
             ids = encode_word(data[words.starts[first[k]] : words.ends[first[k]]].decode("utf-8", "replace"), pieces)
             starts[k], length[k] = len(self.ids) + len(more), len(ids)
             more += ids
-        places = gathered(starts[which], length[which])
+        places = tb.gathered(starts[which], length[which])
         new = places >= len(self.ids)
         ids = np.empty(len(places), np.int32)
         ids[~new], ids[new] = self.ids[places[~new]], np.array(more, np.int32)[places[new] - len(self.ids)]
@@ -248,7 +238,7 @@ def decoded(df: DataFrame, pieces: Pieces, ids: str = "ids") -> DataFrame:
         def one(row):
             if row is None:
                 return None
-            data = contents[gathered(starts[row], length[row])].tobytes()
+            data = contents[tb.gathered(starts[row], length[row])].tobytes()
             return data.decode("utf-8", "replace").removeprefix(" ")
 
         return rows.map(one)

@@ -178,6 +178,20 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
 
 
+def gathered(starts: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Indexes of consecutive runs, one after another."""
+    return np.repeat(starts - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
+def distinct_strings(block: Block, spans: Spans) -> tuple[pa.Array, np.ndarray]:
+    """The different strings among the spans, and how often each occurs."""
+    _, first, counts = np.unique(span_hashes(block.data, spans.starts, spans.ends), return_index=True, return_counts=True)
+    length = spans.ends[first] - spans.starts[first]
+    offsets = np.append(0, np.cumsum(length)).astype(np.int32)
+    data = block.data[gathered(spans.starts[first], length)]
+    return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(data)), counts
+
+
 def text_hash(text: str) -> int:
     """The span hash of a whole string."""
     data = np.frombuffer(text.encode(), np.uint8)
