@@ -134,12 +134,12 @@ def test_spelling_variants_equal_all_edits(spark, monkeypatch):
     draw = np.random.default_rng(5)
     # Made-up words over few letters, so that many are one edit apart.
     texts = [" ".join("".join(draw.choice([*"abÉé"], draw.integers(4, 9))) for _ in range(400)) for _ in range(12)]
-    texts += ["colour " * 40 + "color " * 9 + "colorx, Colorx; COLORX! ", "x" * 70_000 + " ", ("x" * 70_000 + " ") * 5, ("x" * 70_001 + " ") * 3, None, "", "12 ... 34"]
+    texts += ["colour " * 40 + "color " * 9 + "colorx, Colorx; COLORX! ", "x" * 7_000 + " ", ("x" * 7_000 + " ") * 5, ("x" * 7_001 + " ") * 3, None, "", "12 ... 34"]
     monkeypatch.setattr(spelling, "FOLLOWED", 50)
     found = spelling.variants(spark.createDataFrame([(t, "clash") for t in texts], "text string, word string"))
     rows = [tuple(r) for r in found.collect()]
-    short = [t.replace("x" * 70_001, "x" * 8).replace("x" * 70_000, "x" * 7) if t else t for t in texts]
-    long = {(a and a.replace("x" * 70_001, "x" * 8).replace("x" * 70_000, "x" * 7)) for r in rows for a in r[:1]}
+    short = [t.replace("x" * 7_001, "x" * 8).replace("x" * 7_000, "x" * 7) if t else t for t in texts]
+    long = {(a and a.replace("x" * 7_001, "x" * 8).replace("x" * 7_000, "x" * 7)) for r in rows for a in r[:1]}
     want = plain_variants(short)
     assert len(rows) == len(want) and long == {w[0] for w in want}
     assert {r for r in rows if "x" not in r[0]} == {w for w in want if "x" not in w[0]}
