@@ -32,6 +32,30 @@ def _wrapped_schema(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField("v", T.ArrayType(found), True), T.StructField("end", T.StringType(), True)])
 
 
+_STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# JSON text up to the next number of the outer object: strings, inner objects and arrays, and whatever else is no number.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_INNER = rf'[^\[\]{{}}"]++|{_STRING}'
+for _depth in range(4):  # inner objects and arrays may hold others, so many levels deep
+    _INNER = rf'[^\[\]{{}}"]++|{_STRING}|[\[{{](?:{_INNER})*+[\]}}]'
+_NO_NUMBER = rf'(?:{_STRING}|:\s*+[\[{{](?:{_INNER})*+[\]}}]|:|[^":\d-]++)*+'
+_NUMBER = rf'(?:{_STRING}|:\s*+[\[{{](?:[^\[\]{{}}"]++|{_STRING})*+[\]}}]|:|[^":\d-]++)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+
+def _quoted_numbers(text: Column) -> Column:
+    """Numbers of the outer object as strings: the parser would write 1.50 as 1.5."""
+    quoted = F.regexp_replace(text, rf"(?s)\G({_NO_NUMBER})({_NUMBER})(?=\s*[,}}])", '$1"$2"')
+    return F.when(text.rlike(r'":\s*-?\d'), quoted).otherwise(text)
+
+
+def _one_value(text: Column) -> Column:
+    """False for text like ``{..}], "x": [{..}``, which is whole only inside an array."""
+    whole = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":"1"}')), "end string", _STRICT_JSON)["end"] == "1"
+    return (F.instr(text, "}") == F.length(F.rtrim(text))) | whole
+
+
 def parse_object(text: Column, fields: list[str]) -> tuple[Column, Column]:
     """Parse ``text`` as one JSON object, taking only ``fields`` as text.
 
@@ -41,10 +65,9 @@ def parse_object(text: Column, fields: list[str]) -> tuple[Column, Column]:
     white space around the object. The parser stops after a complete value, so the
     text is put inside a larger object whose last field must still be there.
     """
-    whole = F.concat(F.lit('{"v":['), text, F.lit('],"end":"1"}'))
-    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(whole, _wrapped_schema(fields), strict)
-    is_object = (parsed["end"] == "1") & (F.size(parsed["v"]) == 1) & text.rlike(r"(?s)^\s*\{.*\}\s*\z")
+    whole = F.concat(F.lit('{"v":['), _quoted_numbers(text), F.lit('],"end":"1"}'))
+    parsed = F.from_json(whole, _wrapped_schema(fields), _STRICT_JSON)
+    is_object = (parsed["end"] == "1") & (F.size(parsed["v"]) == 1) & text.rlike(r"(?s)^\s*\{.*\}\s*\z") & _one_value(text)
     return F.get(parsed["v"], F.lit(0)), F.coalesce(is_object, F.lit(False))
 
 

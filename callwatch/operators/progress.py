@@ -123,12 +123,16 @@ def exact_ranks(
     return hist.groupBy(group).agg(*[F.min(F.when(F.col("__cum") >= F.col(r), F.col(value))).alias(r) for r in ranks])
 
 
-def throughput_by_config(reports: DataFrame, warmup: int = 2) -> DataFrame:
-    """Throughput per configuration over steady, non-empty batches: count,
-    mean, exact median, min, max and sample s.d. of processed rows/s."""
-    kept = steady_batches(reports, warmup).filter(F.col("num_input_rows") > 0).select(
-        "config", F.col("processed_rows_per_second").alias("rate")
-    )
+def steady_rates(reports: DataFrame, warmup: int = 2) -> DataFrame:
+    """``config``, ``rate`` (processed rows/s) and ``ms`` (trigger time) of steady, non-empty batches."""
+    kept = steady_batches(reports, warmup).filter(F.col("num_input_rows") > 0)
+    return kept.select("config", F.col("processed_rows_per_second").alias("rate"), F.col("duration_ms.trigger_execution").alias("ms"))
+
+
+def throughput_by_config(rates: DataFrame) -> DataFrame:
+    """Throughput per configuration from ``steady_rates``: count, mean, exact median, min,
+    max and sample s.d. of processed rows/s. Reads the rates several times: write them first."""
+    kept = rates.select("config", "rate")
     stats = kept.groupBy("config").agg(
         F.count(F.lit(1)).alias("batches"),
         F.avg("rate").alias("mean_rate"),
@@ -157,14 +161,36 @@ def throughput_by_config(reports: DataFrame, warmup: int = 2) -> DataFrame:
     )
 
 
-def duration_quantiles(reports: DataFrame, warmup: int = 2) -> DataFrame:
+#: A normal value lies within so many standard errors of its mean in 95 of 100 cases.
+NORMAL_95 = 1.96
+
+
+def rate_differences(rates: DataFrame) -> DataFrame:
+    """For each pair of configurations, whether one is really faster or the gap may be noise.
+
+    From ``steady_rates``: the difference of the mean rates, its standard error and its 95 %
+    interval. ``faster`` names a configuration only if the interval leaves out zero.
+    Configurations with a single batch have no variance and are left out. Counts, means and
+    variances merge from parts; the pairs are made of one row per configuration."""
+    stats = rates.groupBy("config").agg(
+        F.count("rate").alias("n"), F.avg("rate").alias("mean"), F.var_samp("rate").alias("variance")
+    ).filter(F.col("n") >= 2)
+
+    def side(name: str) -> DataFrame:
+        return stats.select(F.col("config").alias(f"config_{name}"), F.col("mean").alias(f"mean_{name}"), (F.col("variance") / F.col("n")).alias(f"error_{name}"))
+
+    pairs = side("a").join(F.broadcast(side("b")), F.col("config_a") < F.col("config_b"))
+    difference, error = F.col("mean_a") - F.col("mean_b"), F.sqrt(F.col("error_a") + F.col("error_b"))
+    found = pairs.select("config_a", "config_b", difference.alias("difference"), error.alias("standard_error"))
+    margin = F.lit(NORMAL_95) * F.col("standard_error")
+    found = found.withColumn("low", F.col("difference") - margin).withColumn("high", F.col("difference") + margin)
+    return found.withColumn("faster", F.when(F.col("low") > 0, F.col("config_a")).when(F.col("high") < 0, F.col("config_b")))
+
+
+def duration_quantiles(rates: DataFrame) -> DataFrame:
     """Nearest-rank p50 and p95 and the maximum of batch trigger time per
-    configuration, over steady, non-empty batches."""
-    kept = (
-        steady_batches(reports, warmup)
-        .filter((F.col("num_input_rows") > 0) & F.col("duration_ms.trigger_execution").isNotNull())
-        .select("config", F.col("duration_ms.trigger_execution").alias("ms"))
-    )
+    configuration, from ``steady_rates``. Reads them several times: write them first."""
+    kept = rates.filter(F.col("ms").isNotNull()).select("config", "ms")
     stats = kept.groupBy("config").agg(F.count(F.lit(1)).alias("batches"), F.max("ms").alias("max_ms"))
     p50 = exact_ranks(kept, "config", "ms", 0.5, {"p50_ms": lambda n: F.ceil(n * F.lit(0.5))})
     p95 = exact_ranks(kept, "config", "ms", 0.95, {"p95_ms": lambda n: F.ceil(n * F.lit(0.95))})

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from callwatch.functions.times import parse_event_time
 from callwatch.operators import calls as C
 from callwatch.operators import series as S
+from callwatch.operators.consolidation import consolidated
+from callwatch.operators.forecast import hourly_forecast
+from callwatch.operators.incidents import incidents
 from callwatch.operators.joins import enrich
 from callwatch.operators.quality import field_completeness as completeness
 from callwatch.plans.common import HOUR_SECONDS, SPAN_DAYS, SPAN_HOURS, SPAN_ORIGIN, archive, lookup
@@ -195,6 +198,21 @@ def topic_publish(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
     return spark.read.parquet(out).select("key", "value", "topic")
 
 
+def call_incidents(spark: SparkSession, tables_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """Calls of one type at one address, at most an hour apart, as one incident."""
+    return incidents(archive(spark, tables_dir), ["address", TYPE], gap_seconds)
+
+
+def consolidated_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per call, naming the fields on which its archive records disagree."""
+    raw = read_archive(spark, table_path(tables_dir, "call_archive"))
+    return consolidated(raw, "crime_id", [f for f in CALL_FIELDS if f != "crime_id"])
+
+
+def call_load_forecast(spark: SparkSession, tables_dir: str, days: int = 23) -> DataFrame:
+    """Expected calls of each type in each hour of the week after the span's first ``days`` days."""
+    return hourly_forecast(archive(spark, tables_dir), SPAN_ORIGIN, 24 * days)
+
 
 # Reference SQL (DuckDB) over views named like the tables; the tests compare
 # each job with its statement.
@@ -296,3 +314,20 @@ FROM series s JOIN stats st USING (original_crime_type_name) WHERE s.calls > st.
 ARCHIVE_INGEST_SQL = f"""WITH {ARCHIVE_CTE_SQL}
 SELECT {TYPED_ARCHIVE_COLUMNS_SQL}
 FROM archive WHERE crime_id IS NOT NULL AND (call_date_time IS NULL OR event_time IS NOT NULL)"""
+
+CALL_INCIDENTS_SQL = f"""WITH {ARCHIVE_CTE_SQL},
+kept AS (SELECT address, original_crime_type_name, event_time, crime_id FROM archive
+         WHERE event_time IS NOT NULL AND address IS NOT NULL AND original_crime_type_name IS NOT NULL),
+marked AS (SELECT *, CASE WHEN event_time - lag(event_time) OVER w <= INTERVAL 60 MINUTE THEN 0 ELSE 1 END AS begins
+           FROM kept WINDOW w AS (PARTITION BY address, original_crime_type_name ORDER BY event_time)),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY address, original_crime_type_name ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS incident FROM marked)
+SELECT address, original_crime_type_name, min(event_time) AS first_call, max(event_time) AS last_call, CAST(count(DISTINCT crime_id) AS BIGINT) AS calls
+FROM numbered GROUP BY address, original_crime_type_name, incident"""
+
+_OTHER_FIELDS = [f for f in CALL_FIELDS if f != "crime_id"]
+_ONE_VALUE_SQL = "count(DISTINCT {0}) + CAST(count({0}) < count(*) AS INTEGER) = 1"
+CONSOLIDATED_CALLS_SQL = f"""SELECT crime_id,
+{", ".join(f"CASE WHEN {_ONE_VALUE_SQL.format(f)} THEN min({f}) END AS {f}" for f in _OTHER_FIELDS)},
+CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT call_archive) AS BIGINT) AS distinct_records,
+list_filter([{", ".join(f"CASE WHEN NOT {_ONE_VALUE_SQL.format(f)} THEN '{f}' END" for f in sorted(_OTHER_FIELDS))}], lambda x: x IS NOT NULL) AS conflicts
+FROM call_archive GROUP BY crime_id"""

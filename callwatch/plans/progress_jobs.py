@@ -19,14 +19,24 @@ def progress_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(table, os.path.join(run_dir(spark, "progress_table"), "batches"))
 
 
+def _steady_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rates and times of steady batches, written once: every statistic reads these few columns, not the reports."""
+    return write_table(P.steady_rates(progress(spark, tables_dir)), os.path.join(run_dir(spark, "steady_rates"), "rates"))
+
+
 def throughput_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Throughput per configuration over steady, non-empty batches."""
-    return P.throughput_by_config(progress(spark, tables_dir))
+    return P.throughput_by_config(_steady_rates(spark, tables_dir))
+
+
+def config_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether one configuration is really faster than another, or the gap is noise."""
+    return P.rate_differences(P.steady_rates(progress(spark, tables_dir)))
 
 
 def batch_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and 95th-percentile batch time per configuration."""
-    return P.duration_quantiles(progress(spark, tables_dir))
+    return P.duration_quantiles(_steady_rates(spark, tables_dir))
 
 
 def intake_per_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,6 +82,15 @@ SELECT config, CAST(count(*) AS BIGINT) AS batches, avg(processed_rows_per_secon
        max(processed_rows_per_second) AS max_rate, stddev_samp(processed_rows_per_second) AS stddev_rate
 FROM steady WHERE num_input_rows > 0 GROUP BY config"""
 
+CONFIG_SIGNIFICANCE_SQL = f"""WITH {_STEADY_CTE_SQL},
+stats AS (SELECT config, count(*) AS n, avg(processed_rows_per_second) AS m, var_samp(processed_rows_per_second) AS v
+          FROM steady WHERE num_input_rows > 0 GROUP BY config HAVING count(*) >= 2),
+pairs AS (SELECT a.config AS config_a, b.config AS config_b, a.m - b.m AS difference, sqrt(a.v / a.n + b.v / b.n) AS standard_error
+          FROM stats a JOIN stats b ON a.config < b.config)
+SELECT *, difference - 1.96 * standard_error AS low, difference + 1.96 * standard_error AS high,
+       CASE WHEN difference - 1.96 * standard_error > 0 THEN config_a WHEN difference + 1.96 * standard_error < 0 THEN config_b END AS faster
+FROM pairs"""
+
 BATCH_DURATION_QUANTILES_SQL = f"""WITH {_STEADY_CTE_SQL},
 kept AS (SELECT config, duration_ms.trigger_execution AS ms FROM steady
          WHERE num_input_rows > 0 AND duration_ms.trigger_execution IS NOT NULL),

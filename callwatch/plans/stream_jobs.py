@@ -14,35 +14,38 @@ processing-time trigger; see ``callwatch.cli``.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callwatch.operators.progress import batch_table
 from callwatch.plans.common import envelopes, lookup
 from callwatch.schemas import CALL_FIELDS, ENVELOPE_SCHEMA
-from callwatch.session import run_dir
+from callwatch.session import run_dir, use_utc
+from callwatch.sources.archive import read_archive_json
+from callwatch.sources.progress import read_progress
+from callwatch.sources.publish import publish_files
+from callwatch.sources.topic import DEFAULT_TOPIC, file_topic
 from callwatch.streaming import queries as Q
-from callwatch.streaming.runner import run_available
-from callwatch.streaming.sinks import BatchTableWriter, SplitBatchWriter, latest_rows, read_batches, write_table
+from callwatch.streaming.progress import ProgressRecorder
+from callwatch.streaming.runner import run_available, start
+from callwatch.streaming.sinks import BatchTableWriter, SplitBatchWriter, read_batches
+from callwatch.streaming.tables import KeyedTable
 
 TYPE = "original_crime_type_name"
 
 
 def run_update_query(spark: SparkSession, name: str, result: DataFrame, keys: list[str], evicts: bool = False) -> DataFrame:
-    """Run an update-mode aggregate to completion, writing each batch's
-    changed groups under its batch id, then write the final table (per key,
-    the row of the latest batch) and return it. ``evicts`` says whether the
+    """Run an update-mode aggregate to completion, keeping its running values in a
+    table by ``keys``, and return the table. ``evicts`` says whether the
     watermark evicts state (then batches without input still run to advance
     it)."""
     folder = run_dir(spark, name)
-    table = os.path.join(folder, "updates")
-    schema = result.schema
-    run_available(
-        result, os.path.join(folder, "checkpoint"), output_mode="update", handler=BatchTableWriter(table), no_data_batches=evicts
-    )
-    final = latest_rows(read_batches(spark, table, schema), keys).select(*schema.names)
-    return write_table(final, os.path.join(folder, "final"))
+    table = KeyedTable(os.path.join(folder, "table"), result.schema, keys)
+    run_available(result, os.path.join(folder, "checkpoint"), output_mode="update", handler=table, no_data_batches=evicts)
+    return table.read(spark)
 
 
 class LoadedLookup:
@@ -71,34 +74,29 @@ def enriched_hourly_counts(spark: SparkSession, tables_dir: str, max_files_per_t
         return run_update_query(spark, "enriched_hourly_counts", result, FLAGSHIP_KEYS)
 
 
+def run_recorded(spark: SparkSession, result: DataFrame, checkpoint: str, handler: KeyedTable, recorder: ProgressRecorder) -> None:
+    """Run a query to completion and wait until the report of each of its batches is written."""
+    spark.streams.addListener(recorder)
+    try:
+        query = start(result, checkpoint, handler=handler, available_now=True, query_name="enriched_hourly_counts", no_data_batches=False)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        if query.lastProgress and not recorder.wait_for_batch(query.lastProgress["batchId"]):
+            raise TimeoutError("progress events were not all delivered")
+    finally:
+        spark.streams.removeListener(recorder)
+
+
 def recorded_progress(spark: SparkSession, tables_dir: str, config: str = "file_topic") -> DataFrame:
     """Run the flagship stream with a progress listener and return the
     recorded reports as the clean per-batch table."""
-    from callwatch.operators.progress import batch_table
-    from callwatch.sources.progress import read_progress
-    from callwatch.streaming.progress import ProgressRecorder
-    from callwatch.streaming.runner import start
-
     folder = run_dir(spark, "recorded_progress")
     recorder = ProgressRecorder(spark, os.path.join(folder, "progress"), config)
-    spark.streams.addListener(recorder)
-    try:
-        with LoadedLookup(spark, tables_dir) as codes:
-            result = Q.enriched_hourly_counts(envelopes(spark, tables_dir, streaming=True), codes)
-            query = start(
-                result,
-                os.path.join(folder, "checkpoint"),
-                handler=BatchTableWriter(os.path.join(folder, "updates")),
-                available_now=True,
-                query_name="enriched_hourly_counts",
-            )
-            query.awaitTermination()
-            if query.exception() is not None:
-                raise query.exception()
-            if query.lastProgress and not recorder.wait_for_batch(query.lastProgress["batchId"]):
-                raise TimeoutError("progress events were not all delivered")
-    finally:
-        spark.streams.removeListener(recorder)
+    with LoadedLookup(spark, tables_dir) as codes:
+        result = Q.enriched_hourly_counts(envelopes(spark, tables_dir, streaming=True), codes)
+        table = KeyedTable(os.path.join(folder, "table"), result.schema, FLAGSHIP_KEYS)
+        run_recorded(spark, result, os.path.join(folder, "checkpoint"), table, recorder)
     return batch_table(read_progress(spark, os.path.join(folder, "progress", "*.json"), fmt="json"))
 
 
@@ -177,14 +175,10 @@ def topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_calls_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Call updates upserted per batch into a current-calls table keyed by
-    crime_id; returns the table's current rows."""
+    crime_id, where an older message never replaces a newer one; returns the table."""
     folder = run_dir(spark, "current_calls_upsert")
-    table = os.path.join(folder, "current_calls")
     env = envelopes(spark, tables_dir, streaming=True)
     result = Q.decoded(env, ["crime_id", TYPE, "disposition", "call_date_time"], keep=["partition", "offset", "timestamp"], dedup=False)
-    with LoadedLookup(spark, tables_dir) as codes:
-        writer = BatchTableWriter(table, transform=lambda batch, _id: Q.newest_per_call(batch, codes))
-        run_available(result, os.path.join(folder, "checkpoint"), output_mode="append", handler=writer, no_data_batches=False)
     schema = T.StructType(
         [T.StructField(n, T.StringType()) for n in ["crime_id", TYPE, "disposition", "description"]]
         + [
@@ -194,5 +188,33 @@ def current_calls_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
             T.StructField("updated_at", T.TimestampType()),
         ]
     )
-    current = latest_rows(read_batches(spark, table, schema), ["crime_id"], order=["updated_at", "partition", "offset"])
-    return write_table(current.select(*schema.names), os.path.join(folder, "current"))
+    with LoadedLookup(spark, tables_dir) as codes:
+        table = KeyedTable(
+            os.path.join(folder, "current_calls"), schema, ["crime_id"], ["updated_at", "partition", "offset"],
+            transform=lambda batch, _id: Q.newest_per_call(batch, codes),
+        )
+        run_available(result, os.path.join(folder, "checkpoint"), output_mode="append", handler=table, no_data_batches=False)
+    return table.read(spark)
+
+
+def live_frame_counts(spark: SparkSession, tables_dir: str, frames: Mapping[str, str] = Q.FRAMES) -> DataFrame:
+    """Which call types occurred in each time frame, and how many calls in all, counted as messages arrive."""
+    result = Q.frame_counts(envelopes(spark, tables_dir, streaming=True), frames)
+    return Q.with_frame_totals(run_update_query(spark, "live_frame_counts", result, ["frame", "label", TYPE]))
+
+
+def counts_from_archive_files(spark: SparkSession, archive_files: str, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From historical call files to hourly counts: publish each call of JSON-array files as a message,
+    stream the messages, attach disposition descriptions and count.
+
+    Returns the counts per type, disposition, description and hour, and one progress report per batch."""
+    use_utc(spark)
+    folder = run_dir(spark, "archive_to_counts")
+    topic = os.path.join(folder, "topic")
+    publish_files(read_archive_json(spark, archive_files), topic, DEFAULT_TOPIC)
+    # Each call was published once, so no message has copies.
+    result = Q.enriched_hourly_counts(file_topic(spark, topic), codes, dedup=False)
+    table = KeyedTable(os.path.join(folder, "table"), result.schema, FLAGSHIP_KEYS)
+    progress = os.path.join(folder, "progress")
+    run_recorded(spark, result, os.path.join(folder, "checkpoint"), table, ProgressRecorder(spark, progress, "archive"))
+    return table.read(spark), read_progress(spark, os.path.join(progress, "*.json"), fmt="json")

@@ -7,6 +7,8 @@ Copies of a message (same topic, partition and offset) count once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +117,30 @@ def type_window_counts(
     return C.window_label_counts(calls, size_seconds, slide_seconds, by=[TYPE], time_col=EVENT_TIME)
 
 
+#: Time frames by name, with the date-time pattern of their labels.
+FRAMES = {"hour": HOUR_LABEL_PATTERN, "day": "yyyy/MM/dd", "month": "yyyy/MM"}
+
+
+def frame_counts(
+    envelopes: DataFrame, frames: Mapping[str, str] = FRAMES, watermark: str = "60 minutes", dedup: bool = True
+) -> DataFrame:
+    """Calls of each type in every time frame (``frame``, ``label``), late messages still counted.
+
+    One running count serves all frames; ``with_frame_totals`` adds the calls of a frame as a
+    whole to its table. Messages without an event time are left out."""
+    calls = decoded(envelopes, [TYPE, EVENT_TIME], event_watermark=watermark, dedup=dedup).filter(F.col(EVENT_TIME).isNotNull())
+    labels = [F.struct(F.lit(name).alias("frame"), time_label(F.col(EVENT_TIME), pattern).alias("label")) for name, pattern in frames.items()]
+    return calls.select(TYPE, F.inline(F.array(*labels))).groupBy("frame", "label", TYPE).agg(F.count(F.lit(1)).alias("calls"))
+
+
+def with_frame_totals(counts: DataFrame) -> DataFrame:
+    """The table of ``frame_counts`` with ``frame_calls``, all calls of the frame.
+
+    Both numbers come from the same rows, so they agree at any moment of the stream."""
+    totals = counts.groupBy("frame", "label").agg(F.sum("calls").alias("frame_calls"))
+    return counts.join(totals, ["frame", "label"]).select("frame", "label", TYPE, "calls", "frame_calls")
+
+
 def hour_label_counts(envelopes: DataFrame, watermark: str = "60 minutes", dedup: bool = True) -> DataFrame:
     """Messages per event-hour label (null label for messages without an
     event time, broken ones included), late messages still counted."""

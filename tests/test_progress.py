@@ -55,7 +55,7 @@ def published(spark):
 
 
 def test_throughput_compare_on_published_rates(published):
-    got = {r.config: r for r in P.throughput_by_config(published).collect()}
+    got = {r.config: r for r in P.throughput_by_config(P.steady_rates(published)).collect()}
     for config, rates in [("default", DEFAULT_RATES), ("custom", CUSTOM_RATES)]:
         warm = rates[2:]
         r = got[config]
@@ -68,10 +68,23 @@ def test_throughput_compare_on_published_rates(published):
     assert got["custom"].mean_rate == pytest.approx(1.931, abs=5e-4)
 
 
+def test_rate_differences_ignore_a_constant(spark):
+    fast, slow, noisy = [5.0, 5.1, 5.2, 5.1], [1.0, 1.1, 1.2, 1.3], [0.0, 9.0, 2.0, 8.0]
+    rows = [(c, r) for c, rates in (("fast", fast), ("slow", slow), ("noisy", noisy), ("single", [1.0])) for r in rates]
+    rates = spark.createDataFrame(rows, "config string, rate double")
+    found = {(r.config_a, r.config_b): r for r in P.rate_differences(rates).collect()}
+    assert {pair: r.faster for pair, r in found.items()} == {("fast", "slow"): "fast", ("fast", "noisy"): None, ("noisy", "slow"): None}
+    error = (statistics.variance(fast) / 4 + statistics.variance(slow) / 4) ** 0.5
+    assert found["fast", "slow"].low == pytest.approx(statistics.mean(fast) - statistics.mean(slow) - 1.96 * error)
+    shifted = {(r.config_a, r.config_b): r for r in P.rate_differences(rates.selectExpr("config", "rate + 1000 AS rate")).collect()}
+    for pair, r in found.items():
+        assert (shifted[pair].low, shifted[pair].high) == (pytest.approx(r.low), pytest.approx(r.high))
+
+
 def test_nearest_rank_quantiles(spark):
     ms = [100, 400, 200, 300, 1000, 250, 260, 270, 280, 290, 5000, 7]
     rows = [_report("r", i, "c", 1.0, ms=m) for i, m in enumerate(ms)]
-    got = P.duration_quantiles(spark.createDataFrame(rows, PROGRESS_SCHEMA)).first()
+    got = P.duration_quantiles(P.steady_rates(spark.createDataFrame(rows, PROGRESS_SCHEMA))).first()
     kept = sorted(ms[2:])
     assert got.batches == 10 and got.max_ms == max(kept)
     assert got.p50_ms == kept[4] and got.p95_ms == kept[9]

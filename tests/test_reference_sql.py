@@ -27,12 +27,15 @@ CASES = [
     (A.regular_series, A.REGULAR_SERIES_SQL),
     (A.hourly_count_outliers, A.HOURLY_COUNT_OUTLIERS_SQL),
     (A.archive_ingest, A.ARCHIVE_INGEST_SQL),
+    (A.call_incidents, A.CALL_INCIDENTS_SQL),
+    (A.consolidated_calls, A.CONSOLIDATED_CALLS_SQL),
     (T.topic_replay, T.TOPIC_REPLAY_EARLIEST_SQL),
     (T.duplicate_payloads, T.DUPLICATE_PAYLOADS_SQL),
     (T.partition_offset_summary, T.PARTITION_OFFSET_SUMMARY_SQL),
     (P.progress_table, P.PROGRESS_TABLE_SQL),
     (P.throughput_compare, P.THROUGHPUT_COMPARE_SQL),
     (P.batch_duration_quantiles, P.BATCH_DURATION_QUANTILES_SQL),
+    (P.config_significance, P.CONFIG_SIGNIFICANCE_SQL),
     (P.intake_per_trigger, P.INTAKE_PER_TRIGGER_SQL),
     (P.state_growth, P.STATE_GROWTH_SQL),
     (P.restart_replays, P.RESTART_REPLAYS_SQL),

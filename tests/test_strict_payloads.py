@@ -7,7 +7,7 @@ import sys
 
 import pytest
 
-from callwatch.functions.payloads import decode_calls
+from callwatch.functions.payloads import decode_calls, extract_fields
 from callwatch.functions.times import parse_date
 
 GOOD = '{"crime_id": "1", "call_date_time": "2026-03-04T10:00:00.000"}'
@@ -25,6 +25,10 @@ GOOD = '{"crime_id": "1", "call_date_time": "2026-03-04T10:00:00.000"}'
         (GOOD.replace('"', "'"), "malformed"),
         (GOOD.replace('"1"', "NaN"), "malformed"),
         (f"[{GOOD}]", "malformed"),
+        (GOOD + '], "v": [' + GOOD, "malformed"),
+        (GOOD + '], "x": [' + GOOD, "malformed"),
+        (GOOD.replace('"1"', '{"a": "}"}'), "ok"),
+        (GOOD.replace('"1"', "01"), "malformed"),
         ("{}", "no_event_time"),
     ],
 )
@@ -33,6 +37,17 @@ def test_only_one_strict_object_is_ok(spark, payload, tag):
     assert decode_calls(df, fields=["crime_id"], with_tag=True).first()["tag"] == tag
 
 
+@pytest.mark.parametrize(
+    ("value", "text"),
+    [("1.50", "1.50"), ("1e3", "1e3"), ("-0", "-0"), ("90", "90"), ("123456789012345678901234567890.10", "123456789012345678901234567890.10"),
+     ('"a: 1.50, \\" b"', 'a: 1.50, " b'), ('{"c": [], "d": 2}', '{"c":[],"d":2}'), ("true", "true"), ("null", None)],
+)
+def test_numbers_keep_their_text(spark, value, text):
+    payload = '{"note": "x: 1, 2", "n": 7.0, "disposition": %s , "crime_id":"3"}' % value
+    df = spark.createDataFrame([(payload.encode(),)], "value binary")
+    assert tuple(extract_fields(df, ["disposition", "n", "note", "crime_id"]).first()) == (text, "7.0", "x: 1, 2", "3")
+
+
 def test_date_with_a_final_line_feed_is_null(spark):
     df = spark.createDataFrame([("2026-03-01\n",), ("2026-03-01",)], "t string")
     assert [r[0] for r in df.select(parse_date("t")).collect()] == [None, dt.date(2026, 3, 1)]
