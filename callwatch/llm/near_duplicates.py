@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 
 from callwatch.llm import textblocks as tb
 from callwatch.llm.linking import components, links
-from callwatch.llm.tables import numbered, read, small_or_shuffled, written
+from callwatch.llm.tables import numbered, read, scratch, small_or_shuffled, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -184,6 +184,18 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY)
     return joined.select("a", "b", "one", "two").mapInArrow(compare, schema).where(F.col("similarity") >= least).select("a", "b")
 
 
+def _row_groups(rows: DataFrame) -> DataFrame:
+    """``row_id`` and ``group`` of a numbered table of texts in lower case."""
+    fields = [StructField("bag", LongType()), StructField("bands", ArrayType(LongType()))]
+    sketches = written(tb.map_texts(rows, "text", ["row_id"], fields, _sketch).select("row.row_id", "bag", "bands"), "sketches")
+    bags = written(sketches.groupBy("bag").agg(F.min("row_id").alias("first")), "bags")
+    firsts = sketches.join(bags.select(F.col("first").alias("row_id")), "row_id", "left_semi")
+    members = firsts.select(F.explode("bands").alias("key"), F.col("row_id").alias("item"))
+    groups = components(links(members, lambda pairs: similar_pairs(pairs, rows), lambda items: close_buckets(items, rows)))
+    roots = bags.join(groups, F.col("first") == F.col("item"), "left").select("bag", F.coalesce("root", "first").alias("group"))
+    return written(sketches.select("row_id", "bag").join(roots, "bag").select("row_id", "group"), "row-groups", keep=True)
+
+
 def grouped(df: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """One row per row of ``df``: ``row`` (its columns), ``row_id`` and ``group``: the smallest
     row id among the documents connected to it by links of similarity 0.8 or more.
@@ -192,14 +204,8 @@ def grouped(df: DataFrame, text: str = "text", keep: list[str] | None = None) ->
     Null texts and texts without a word are copies of each other.
     """
     rows = numbered(df.select(F.struct(*map(tb.quoted, keep or df.columns)).alias("row"), F.lower(tb.quoted(text)).alias("text")))
-    fields = [StructField("bag", LongType()), StructField("bands", ArrayType(LongType()))]
-    sketches = written(tb.map_texts(rows, "text", ["row_id"], fields, _sketch).select("row.row_id", "bag", "bands"), "sketches")
-    bags = written(sketches.groupBy("bag").agg(F.min("row_id").alias("first")), "bags")
-    firsts = sketches.join(bags.select(F.col("first").alias("row_id")), "row_id", "left_semi")
-    members = firsts.select(F.explode("bands").alias("key"), F.col("row_id").alias("item"))
-    groups = components(links(members, lambda pairs: similar_pairs(pairs, rows), lambda items: close_buckets(items, rows)))
-    roots = bags.join(groups, F.col("first") == F.col("item"), "left").select("bag", F.coalesce("root", "first").alias("group"))
-    found = written(sketches.select("row_id", "bag").join(roots, "bag").select("row_id", "group"), "row-groups")
+    with scratch(df.sparkSession):
+        found = _row_groups(rows)
     return rows.join(small_or_shuffled(found), "row_id").select("row", "row_id", "group")
 
 

@@ -21,10 +21,10 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from callwatch.llm import textblocks as tb
-from callwatch.llm.tables import read, written
+from callwatch.llm.tables import read, scratch, written
 
 #: Words encoded ahead, at most: the most frequent ones.
 DICTIONARY_WORDS = 200_000
@@ -214,32 +214,64 @@ class Dictionary(NamedTuple):
         return ids, np.append(0, np.cumsum(np.bincount(words.owner, length[which], len(block)))).astype(np.int32)
 
 
-def encoded(df: DataFrame, pieces: Pieces, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """One row per row of ``df``: ``row`` and ``ids``, the pieces of the whole text. A null or empty text has none."""
+def encoded(df: DataFrame, pieces: Pieces, text: str = "text", keep: list[str] | None = None, check: bool = False) -> DataFrame:
+    """One row per row of ``df``: ``row`` and ``ids``, the pieces of the whole text. A null or empty text has none.
+
+    ``check`` adds ``same_text``: whether the pieces decode to the very same text."""
     whole = prepared(tb.quoted(text).cast("string"))
-    words = written(word_counts(df, whole), "word-counts")
-    dictionary = Dictionary.of(encoded_words(frequent(words), pieces))
+    with scratch(df.sparkSession):
+        words = written(word_counts(df, whole), "word-counts")
+        dictionary = Dictionary.of(encoded_words(frequent(words), pieces))
+    contents = Contents.of(pieces)
 
     def encode(block: tb.Block) -> list[pa.Array]:
         ids, starts = dictionary.encode(block, pieces)
-        return [pa.ListArray.from_arrays(pa.array(starts), pa.array(ids))]
+        found = [pa.ListArray.from_arrays(pa.array(starts), pa.array(ids))]
+        return [*found, contents.spell(ids, starts, block)] if check else found
+
+    fields = [StructField("ids", ArrayType(IntegerType()))]
+    if not check:
+        return tb.map_texts(df, whole, keep or df.columns, fields, encode)
+    kept = F.struct(*map(tb.quoted, keep or df.columns)).alias("row")
+    # The model writes this character for a space, so it doesn't come back.
+    lossless = ~F.coalesce(F.contains(tb.quoted(text).cast("string"), F.lit(SPACE)), F.lit(False))
+    source = df.select(kept, lossless.alias("lossless"), whole.alias("text"))
+    found = tb.map_texts(source, "text", ["row", "lossless"], [*fields, StructField("same", BooleanType())], encode)
+    return found.select("row.row", "ids", (F.col("same") & F.col("row.lossless")).alias("same_text"))
+
+
+class Contents(NamedTuple):
+    """The bytes of all pieces: piece i is ``data[starts[i]:][:length[i]]``."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    length: np.ndarray
+
+    @classmethod
+    def of(cls, pieces: Pieces) -> Contents:
+        length = np.array([len(c) for c in pieces.contents])
+        return cls(np.frombuffer(b"".join(pieces.contents), np.uint8), np.cumsum(length) - length, length)
+
+    def text(self, ids: np.ndarray) -> np.ndarray:
+        return self.data[tb.gathered(self.starts[ids], self.length[ids])]
 
-    return tb.map_texts(df, whole, keep or df.columns, [StructField("ids", ArrayType(IntegerType()))], encode)
+    def spell(self, ids: np.ndarray, starts: np.ndarray, block: tb.Block) -> np.ndarray:
+        """Whether the ids of each text have its very bytes."""
+        found = self.text(ids)
+        ends = np.append(0, np.cumsum(self.length[ids]))[starts]
+        return np.array([np.array_equal(found[a:b], block.data[c:d]) for a, b, c, d in zip(ends[:-1], ends[1:], block.bounds[:-1], block.bounds[1:], strict=True)], bool)
 
 
 def decoded(df: DataFrame, pieces: Pieces, ids: str = "ids") -> DataFrame:
     """``df`` with a column ``decoded``: the text of each row's ids. Null ids give a null text."""
-    length = np.array([len(c) for c in pieces.contents])
-    starts = np.cumsum(length) - length
-    contents = np.frombuffer(b"".join(pieces.contents), np.uint8)
+    contents = Contents.of(pieces)
 
     @F.pandas_udf("string")
     def decode(rows):
         def one(row):
             if row is None:
                 return None
-            data = contents[tb.gathered(starts[row], length[row])].tobytes()
-            return data.decode("utf-8", "replace").removeprefix(" ")
+            return contents.text(row).tobytes().decode("utf-8", "replace").removeprefix(" ")
 
         return rows.map(one)
 
@@ -253,9 +285,8 @@ def model_path(folder: str | None = None) -> str:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's piece ids, their number, and whether they decode to the very same text."""
     pieces = load_pieces(model_path())
-    found = encoded(read(spark, tables_dir, "documents"), pieces, keep=["doc_id", "text"])
-    same = F.col("decoded") == F.coalesce("row.text", F.lit(""))
-    return decoded(found, pieces).select("row.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", same.alias("same_text"))
+    found = encoded(read(spark, tables_dir, "documents"), pieces, keep=["doc_id"], check=True)
+    return found.select("row.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "same_text")
 
 
 def with_pieces(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

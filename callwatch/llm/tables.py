@@ -2,22 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwatch.session import run_dir, table_path
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+#: Paths of the tables that the enclosing ``scratch`` removes.
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+
+def written(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """``df`` written as Parquet under the shared folder of ``spark.checkpoint.dir``
     and read again: later steps start from the files, also after an executor is lost.
-    Zstandard takes about half the space that the default codec takes for texts."""
+    Zstandard takes about half the space that the default codec takes for texts.
+    ``keep`` leaves the table standing at the end of a ``scratch``."""
     spark = df.sparkSession
     path = run_dir(spark, name)
+    paths = _scratch.get()
+    if paths is not None and not keep:
+        paths.append(path)
     df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables written inside when it ends, but for those to keep.
+
+    What leaves it must be written with ``keep`` or already computed."""
+    paths: list[str] = []
+    token = _scratch.set(paths)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        context = spark.sparkContext
+        for path in paths:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 

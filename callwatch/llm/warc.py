@@ -45,8 +45,11 @@ RECORD = StructType([
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of WARC files (plain or gzipped) as a column ``record`` of bytes."""
     split = spark.read.option("lineSep", RECORD_END + VERSION + "\r\n").text(path)
-    record = F.regexp_replace(F.col("value"), f"^{VERSION}\r\n", "")
-    return split.select(F.concat(F.lit(f"{VERSION}\r\n"), record).cast("binary").alias("record"))
+    # Bytes from here on: records may be in any encoding. Only a file's first record still has its version line.
+    version = F.encode(F.lit(f"{VERSION}\r\n"), "UTF-8")
+    value, size = F.col("value").cast("binary"), len(VERSION) + 2
+    record = F.when(F.substring(value, 1, size) == version, value).otherwise(F.concat(version, value))
+    return split.select(record.alias("record"))
 
 
 def _head(block: bytes) -> tuple[str, dict[str, str], bytes]:
@@ -62,7 +65,8 @@ def _get(headers: dict[str, str], name: str) -> str | None:
 
 
 def _decoded(body: bytes, content_type: str) -> str:
-    charset = re.search(r"charset=[\"']?([\w.:-]+)", content_type)
+    """Text in the encoding that the header names, or else the page itself; UTF-8 if neither does."""
+    charset = re.search(r"charset\s*=\s*[\"']?([\w.:-]+)", content_type + body[:1024].decode("latin-1"))
     try:
         return body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
@@ -124,12 +128,16 @@ def derivatives(records: DataFrame, record: str = "record") -> DataFrame:
 
 
 def write_records(derived: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write derived records as WARC files, one per task."""
+    """Write derived records as WARC files, one per task.
+
+    The headers of the response that a record came from follow its own as ``X-Source-``
+    ones, digests included."""
     headers = {
         "WARC-Type": "record_type", "WARC-Record-ID": "record_id", "WARC-Refers-To": "refers_to",
-        "WARC-Target-URI": "target_uri", "WARC-Date": "date", "WARC-Payload-Digest": "payload_digest",
+        "WARC-Target-URI": "target_uri", "WARC-Date": "date",
         "WARC-Block-Digest": "block_digest", "Content-Type": "content_type", "Content-Length": "content_length",
     }
-    lines = [F.concat(F.lit(f"{name}: "), F.col(column).cast("string")) for name, column in headers.items()]
-    text = F.concat(F.concat_ws("\r\n", F.lit(VERSION), *lines), F.lit(RECORD_END), "content")
+    own = [F.concat(F.lit(f"{name}: "), F.col(column).cast("string")) for name, column in headers.items()]
+    source = F.transform(F.map_entries("source_headers"), lambda h: F.concat(F.lit("X-Source-"), h["key"], F.lit(": "), h["value"]))
+    text = F.concat(F.concat_ws("\r\n", F.lit(VERSION), *own, source), F.lit(RECORD_END), "content")
     derived.select(text.alias("value")).write.option("lineSep", RECORD_END).option("compression", compression).text(path)

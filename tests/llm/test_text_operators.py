@@ -168,3 +168,30 @@ def test_pieces_equal_the_models_own_encoder(spark):
     for row in sentence_pieces.decoded(sentence_pieces.encoded(df, pieces), pieces).collect():
         text = row["row"]["text"] or ""
         assert row["ids"] == model.encode(text) and row["decoded"] == text
+
+
+def test_pages_in_other_encodings_survive_a_warc_file(spark, tmp_path):
+    # Made-up pages; the second names its encoding in the page only.
+    pages = [("text/html; charset=iso-8859-1", "<p>Grüße aus Köln</p>"), ("text/html", '<meta charset="latin-1"><p>Größe</p>')]
+    records = []
+    for i, (content_type, page) in enumerate(pages):
+        http = f"HTTP/1.1 200 OK\r\nContent-Type: {content_type}\r\n\r\n".encode() + page.encode("latin-1")
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:r:{i}>\r\nWARC-Payload-Digest: sha1:P{i}\r\nContent-Length: {len(http)}\r\n\r\n"
+        records.append(head.encode() + http + b"\r\n\r\n")
+    (tmp_path / "in.warc").write_bytes(b"".join(records))
+    derived = warc.derivatives(warc.read_records(spark, str(tmp_path / "in.warc")))
+    texts = {r["refers_to"]: r["content"] for r in derived.where("record_type = 'conversion'").collect()}
+    assert texts == {"<urn:r:0>": "Grüße aus Köln", "<urn:r:1>": "Größe"}
+    warc.write_records(derived, str(tmp_path / "out"))
+    back = [bytes(r["record"]).decode() for r in warc.read_records(spark, str(tmp_path / "out")).collect()]
+    assert len(back) == 4 and all("\r\nX-Source-WARC-Payload-Digest: sha1:P" in r for r in back)
+    assert not any("\r\nWARC-Payload-Digest" in r for r in back)
+    assert warc.derivatives(warc.read_records(spark, str(tmp_path / "in.warc")).limit(0)).count() == 0
+
+
+def test_pieces_tell_whether_a_text_comes_back(spark):
+    pieces = sentence_pieces.load_pieces(sentence_pieces.model_path())
+    texts = ["a  b\n c", "a▁b", "", None, "日本 🎉\x00"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i long, text string")
+    rows = sentence_pieces.encoded(df, pieces, keep=["i"], check=True).collect()
+    assert {r["row"]["i"]: r["same_text"] for r in rows} == {0: True, 1: False, 2: True, 3: True, 4: True}
