@@ -44,20 +44,36 @@ ARTICLES = {"article", "main"}
 CONTAINERS = {*ARTICLES, "div", "section", "td"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
-#: Elements and class, id or role words of what surrounds an article.
+#: Elements of what surrounds an article, and class, id or role names of such parts.
 ASIDE = set("nav header footer aside form menu dialog button select".split())
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|modal|nav|navbar|navigation|newsletter"
-    r"|notice|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+ASIDE_WORDS = set(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist consent cookie cookies disclaimer"
+    " disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo promotion related respond share sharing sidebar social"
+    " sponsor sponsored subscribe toolbar widget".split()
 )
+#: In a compound name these follow the word that tells the part (ad-slot); before it, they say that a page has or lacks one (has-sidebar).
+PART_WORDS = set("area bar block body box button buttons container content form group icon inner item items link links list section slot text thread unit wrap wrapper".split())
+ABOUT_WORDS = {"has", "is", "no", "not", "with", "without"}
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
+#: Elements whose end tag may be missing, and the tags that then end them; a paragraph ends at any block.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "tr": {"tr"}, "p": set()}
+
+
+def _names_aside(name: str) -> bool:
+    """Whether a class name means a surrounding part: ``ad``, ``site-footer`` or ``menu-item``, not ``has-sidebar`` or ``social-science``."""
+    words = [w for w in re.split(r"[-_]+|\d+", name.lower()) if w]
+    if not words or words[0] in ABOUT_WORDS:
+        return False
+    return words[-1] in ASIDE_WORDS or (words[0] in ASIDE_WORDS and all(w in PART_WORDS for w in words[1:]))
+
 
 def _is_aside(tag: str, attributes: str) -> bool:
     if tag in ASIDE:
         return True
-    return "=" in attributes and any(ASIDE_WORDS.search("".join(m)) for m in ATTRIBUTE.findall(attributes))
+    if "=" not in attributes or tag in ("html", "body"):
+        return False
+    return any(_names_aside(name) for m in ATTRIBUTE.findall(attributes) for name in "".join(m).split())
 
 
 class Line(NamedTuple):
@@ -78,6 +94,7 @@ def lines(page: str, everything: bool = False) -> list[Line]:
     parts: list[str] = []
     linked, in_link, article = 0, False, 0
     aside, depth, heading = "", 0, False
+    inside = 0  # elements open inside a surrounding part whose end tag may be missing
     opened, containers = [("", 0)], 0
 
     def close() -> None:
@@ -107,6 +124,12 @@ def lines(page: str, everything: bool = False) -> list[Line]:
         elif name == "br":
             add(" ")
         surrounding = False
+        if aside in ENDED_BY and name not in INLINE and name not in VOID and name != aside * closing:
+            ends = not inside and (closing or aside == "p" or name in ENDED_BY[aside])
+            inside = 0 if ends else inside + (-1 if closing else 1) * (name not in ENDED_BY)
+            if ends:
+                aside = ""
+                found += gap
         if name in ARTICLES:
             before, article = article, max(0, article + (-1 if closing else 1))
             aside = ""
@@ -123,7 +146,7 @@ def lines(page: str, everything: bool = False) -> list[Line]:
                     found += gap
         elif not (closing or everything or name in VOID) and _is_aside(name, tag[4] or tag[7] or ""):
             close()
-            aside, depth, surrounding = name, 1, True
+            aside, depth, inside, surrounding = name, 1, 0, True
         if name in CONTAINERS and not surrounding:
             if not closing:
                 containers += 1

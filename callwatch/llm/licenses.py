@@ -1,9 +1,10 @@
 """Find licence notices in files with a positional index of rare words.
 
-Every licence template is indexed by its few rarest words (by how many of the
-scanned files hold them) and where they stand in it. A file's occurrences of these
-words point at places where a template would begin; places on which several words
-agree are read against the template and must hold one of its key phrases.
+The index holds every word of the licence templates and where it stands in them. Of the
+words that a file shares with a template, the file's rarest ones (by how many of
+the scanned files hold them) are looked up. Each of their occurrences points at a place
+where the template would begin; places on which several words agree are read
+against the template and must hold one of its key phrases.
 """
 
 from __future__ import annotations
@@ -48,8 +49,8 @@ TEMPLATES = [
     Template("cc-by-sa", "Licensed under CC BY-SA 4.0", ("cc by sa",)),
 ]
 
-#: Words by which a template is indexed, and how many of them must agree on its place.
-RARE_WORDS, AGREEING = 3, 2
+#: Words of a file that are looked up for a template, the rarest first, and how many of them must agree on its place.
+RARE_WORDS, AGREEING = 8, 2
 #: Share of a template's words that must stand in place around a key phrase.
 LEAST_COVER = 0.4
 
@@ -77,10 +78,14 @@ def _places(hashes: np.ndarray, owner: np.ndarray, phrase: np.ndarray) -> np.nda
 
 
 class Index(NamedTuple):
-    """``postings[i]`` lists (template, position) for rare word ``rare.values[i]``."""
-
-    rare: tb.HashSet
-    postings: list[list[tuple[int, int]]]
+    """All template words. The posting lists of word ``words.values[i]`` are ``starts[i]:starts[i + 1]``
+    of ``template`` and ``place``; ``rarity`` numbers the words from the rarest on."""
+
+    words: tb.HashSet
+    rarity: np.ndarray
+    starts: np.ndarray
+    template: np.ndarray
+    place: np.ndarray
     templates: list[np.ndarray]
     keys: list[list[np.ndarray]]
     labels: list[str]
@@ -109,30 +114,48 @@ def word_frequencies(files: DataFrame, text: str, words: np.ndarray) -> dict[int
 
 
 def build_index(files: DataFrame, text: str = "text", templates: list[Template] = TEMPLATES) -> Index:
-    """Index the templates by the words that the fewest of ``files`` hold (ties: the longer template position first)."""
+    """Index the templates' words with their positions; how rare a word is follows from all ``files``."""
     wordings = [_hashes(t.text) for t in templates]
-    held = word_frequencies(files, text, np.unique(np.concatenate(wordings)))
-    found: dict[int, list[tuple[int, int]]] = {}
-    for number, words in enumerate(wordings):
-        rarest = sorted(set(words.tolist()), key=lambda w: (held[w], w))[:RARE_WORDS]
-        for place, word in enumerate(words.tolist()):
-            if word in rarest:
-                found.setdefault(word, []).append((number, place))
-    rare = tb.HashSet.of(np.array(list(found), np.uint64))
+    words = tb.HashSet.of(np.concatenate(wordings))
+    held = word_frequencies(files, text, words.values)
+    rarity = np.empty(len(words.values), np.int64)
+    rarity[np.lexsort((words.values, [held[int(w)] for w in words.values]))] = np.arange(len(rarity))
+    word = np.searchsorted(words.values, np.concatenate(wordings))
+    order = np.argsort(word, kind="stable")
+    template = np.repeat(np.arange(len(wordings)), [len(w) for w in wordings])[order]
+    place = np.concatenate([np.arange(len(w)) for w in wordings])[order]
     keys = [[_hashes(k) for k in t.key_phrases] for t in templates]
-    return Index(rare, [found[w] for w in rare.values.tolist()], wordings, keys, [t.label for t in templates])
+    return Index(words, rarity, np.searchsorted(word[order], np.arange(len(rarity) + 1)), template, place, wordings, keys, [t.label for t in templates])
+
+
+def _candidates(index: Index, hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Rows of (text, template, start): where a template would begin by several of the text's rarest licence words.
+
+    Only templates of which a key phrase stands in the text are looked for."""
+    templates, words = len(index.templates), len(index.rarity)
+    named = [owner[_places(hashes, owner, key)] * templates + t for t, keys in enumerate(index.keys) for key in keys]
+    named = np.unique(np.concatenate(named))
+    at, word = index.words.find(hashes)
+    at, word = (x[np.isin(owner[at], named // templates)] for x in (at, word))
+    length = index.starts[word + 1] - index.starts[word]
+    posting = tb.gathered(index.starts[word], length)
+    at, rarity = np.repeat(at, length), np.repeat(index.rarity[word], length)
+    asked = owner[at] * templates + index.template[posting]
+    # For each text and template its distinct words, the rarest first.
+    pairs = np.unique(asked * words + rarity)
+    first = np.searchsorted(pairs, pairs // words * words)
+    pairs = pairs[np.arange(len(pairs)) - first < RARE_WORDS]
+    chosen = np.isin(asked, named) & np.isin(asked * words + rarity, pairs)
+    rows = np.stack([asked, at - index.place[posting], rarity])[:, chosen]
+    places, agreeing = np.unique(np.unique(rows, axis=1)[:2], axis=1, return_counts=True)
+    places = places[:, agreeing >= AGREEING]
+    return np.stack([places[0] // templates, places[0] % templates, places[1]], axis=1)
 
 
 def _notices(index: Index, hashes: np.ndarray, spans: tb.Spans) -> list[tuple[int, str, float]]:
     """(text, label, share of the template in place) of every verified template."""
-    agreed: dict[tuple[int, int, int], set[int]] = {}
-    for at, word in zip(*(x.tolist() for x in index.rare.find(hashes)), strict=True):
-        for template, place in index.postings[word]:
-            agreed.setdefault((int(spans.owner[at]), template, at - place), set()).add(word)
     found = []
-    for (owner, template, start), words in agreed.items():
-        if len(words) < AGREEING:
-            continue
+    for owner, template, start in _candidates(index, hashes, spans.owner).tolist():
         wording = index.templates[template]
         first, last = np.searchsorted(spans.owner, [owner, owner + 1])
         low, high = max(start, first), min(start + len(wording), last)

@@ -195,3 +195,52 @@ def test_pieces_tell_whether_a_text_comes_back(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "i long, text string")
     rows = sentence_pieces.encoded(df, pieces, keep=["i"], check=True).collect()
     assert {r["row"]["i"]: r["same_text"] for r in rows} == {0: True, 1: False, 2: True, 3: True, 4: True}
+
+
+def test_notices_equal_a_scan_of_every_place(spark):
+    rng = random.Random(12)
+    texts = ["Redistribution and use in source and binary forms, with or without modification, are permitted", None, "", "the " * 50]
+    for _ in range(120):
+        words = rng.choice(licenses.TEMPLATES).text.split()
+        first = rng.randrange(len(words) // 2)
+        part = words[first : first + rng.randint(3, len(words))]
+        other = rng.choices([w for t in licenses.TEMPLATES for w in t.text.split()], k=rng.randint(0, 60))
+        texts.append(" ".join([*other, *part, *rng.choices(["of", "the", "software", "nothing"], k=9)]))
+    df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "i long, text string, row string")
+    found = {r["row"]["i"]: set(r["noticed"]) for r in licenses.scan(df, licenses.build_index(df)).collect()}
+    want = {}
+    for i, text in enumerate(texts):
+        words, want[i] = licenses._hashes(text or "").tolist(), set()
+        for template in licenses.TEMPLATES:
+            wording = licenses._hashes(template.text).tolist()
+            keys = [licenses._hashes(k).tolist() for k in template.key_phrases]
+            for start in range(-len(wording), len(words)):
+                here = words[max(0, start) : max(0, start + len(wording))]
+                same = sum(words[start + k] == w for k, w in enumerate(wording) if 0 <= start + k < len(words))
+                held = any(here[j : j + len(key)] == key for key in keys for j in range(len(here)))
+                if held and (same >= licenses.LEAST_COVER * len(wording) or len(here) == len(keys[0])) and same >= 2:
+                    want[i].add(template.label)
+    assert found == want and found[0] == {"bsd"}
+    assert licenses.scan(df.limit(0), licenses.build_index(df.limit(0))).count() == 0
+
+
+def test_names_that_only_look_like_surrounding_parts():
+    text = "This paragraph is long enough to make the text surge, as it has well over eighty characters in it."
+    for page in ('<body class="home has-sidebar">{}</body>', '<div class="social-science">{}</div>', '<article><div class="share-of-vote">{}</div></article>'):
+        assert html.main_text(page.format(f"<p>{text}</p>")) == text
+    for part in ('<ol class="commentlist"><li>{}</li></ol>', '<div id="disqus_thread">{}</div>', '<div class="ad-slot">{}</div>', '<div class="site-footer">{}</div>'):
+        assert html.main_text(f"<div><p>{text}</p></div>{part.format('Nice! ' * 40)}") == text
+
+
+def test_surrounding_parts_without_end_tags():
+    text = "This paragraph is long enough to make the text surge, as it has well over eighty characters in it."
+    assert html.main_text(f'<ul><li class="menu-item">Home<li class="menu-item">News</ul><p>{text}</p>') == text
+    assert html.main_text(f'<div><p class="ad">Buy<p>{text}</p><p>End.</p></div>') == f"{text}\nEnd."
+    assert html.main_text(f'<table><tr><td class="menu"><ul><li>Home</li></ul>More<td><p>{text}</table>') == text
+
+
+def test_text_ends_where_its_distribution_dives():
+    text = "This paragraph is long enough to make the text surge, as it has well over eighty characters in it."
+    links = "".join(f"<div><a href=x>Story {i}</a></div>" for i in range(9))
+    assert html.main_text(f"{links}<div><p>{text}</p><p>End.</p></div>{links}") == f"{text}\nEnd."
+    assert html.main_text(f"<p>{text}</p>" * 3000).count("\n") == 2999
