@@ -28,7 +28,10 @@ K1, B = 1.2, 0.75
 #: Items whose highest term weights are kept together.
 BLOCK_ITEMS = 8
 #: Items in one index at most; more items make several indexes, each asked by all documents.
+#: Term frequencies and the mean length are those of all items, so scores don't depend on the parts.
 INDEX_ITEMS = 20_000
+#: Passages times blocks of items whose bounds are summed at once.
+CELLS = 1 << 21
 #: Parts of shorter items are too common to tell a leak by: the whole question must stand in the passage, then the answer.
 PARTLY_FROM_WORDS = 8
 #: Share of an item's own BM25 score that a passage must reach, and of its question and answer that it must repeat.
@@ -95,8 +98,46 @@ class Index(NamedTuple):
     longest: int
 
 
-def build_index(items: list[tuple[int, str]]) -> Index:
-    """Index (id, text) pairs; items without a word are left out."""
+class ItemStatistics(NamedTuple):
+    """Number, mean and greatest length of all items with a word, and how many items hold each of some terms (ascending)."""
+
+    items: int
+    mean_length: float
+    longest: int
+    terms: np.ndarray
+    held: np.ndarray
+
+
+def item_statistics(items: DataFrame, part: DataFrame) -> ItemStatistics:
+    """Counts over all ``items`` for the terms of a ``part`` of them."""
+    schema = StructType([StructField("term", LongType()), StructField("words", LongType())])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, block in tb.blocks(batch.column(0)):
+                hashes, words = _words(block)
+                terms = [np.unique(hashes[words.owner == i]) for i in range(len(block))]
+                lengths = words.per_text(block)
+                # A row for each term of an item, and one without a term for its length.
+                term = pa.array(np.concatenate(terms).view(np.int64))
+                rows = pa.concat_arrays([term, pa.nulls(len(block), pa.int64())])
+                yield pa.RecordBatch.from_arrays([rows, pa.array(np.append(np.zeros(len(term), np.int64), lengths))], names=schema.names)
+
+    def counted(texts: DataFrame) -> DataFrame:
+        return texts.select(F.lower("text")).mapInArrow(count, schema)
+
+    whole = counted(items)
+    total, mean, longest = whole.where("term IS NULL AND words > 0").agg(F.count("*"), F.avg("words"), F.max("words")).first()
+    held = whole.where("term IS NOT NULL").groupBy("term").agg(F.count("*").alias("held"))
+    # As many rows as the items of one index have terms.
+    table = held.join(counted(part).select("term").distinct(), "term").toArrow()
+    terms, held = table.column("term").to_numpy().view(np.uint64), table.column("held").to_numpy()
+    order = np.argsort(terms)
+    return ItemStatistics(total, mean or 1.0, longest or 0, terms[order], held[order])
+
+
+def build_index(items: list[tuple[int, str]], statistics: ItemStatistics | None = None) -> Index:
+    """Index (id, text) pairs; items without a word are left out. Without ``statistics`` the items count as all there are."""
     worded = [(i, text, words) for i, text in items if len(words := _hashes(text or ""))]
     lengths = np.array([len(w) for *_, w in worded])
     counted = [np.unique(w, return_counts=True) for *_, w in worded]
@@ -104,9 +145,12 @@ def build_index(items: list[tuple[int, str]]) -> Index:
     item = np.repeat(np.arange(len(counted)), [len(w) for w, _ in counted]).astype(np.int64)
     term = np.searchsorted(terms.values, np.concatenate([w for w, _ in counted])) if counted else item
     tf = np.concatenate([n for _, n in counted]) if counted else item
-    held = np.bincount(term, minlength=len(terms.values))
-    idf = np.log1p((len(worded) - held + 0.5) / (held + 0.5))
-    length = lengths[item] / lengths.mean() if counted else item
+    if statistics is None:
+        held = np.bincount(term, minlength=len(terms.values))
+        statistics = ItemStatistics(len(worded), lengths.mean() if counted else 1.0, int(lengths.max(initial=0)), terms.values, held)
+    held = statistics.held[np.searchsorted(statistics.terms, terms.values)]
+    idf = np.log1p((statistics.items - held + 0.5) / (held + 0.5))
+    length = lengths[item] / statistics.mean_length if counted else item
     weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length))
     weight = weight / np.bincount(item, weight, len(worded))[item]
     postings = Lists.of(len(terms.values), term, item, weight)
@@ -115,11 +159,21 @@ def build_index(items: list[tuple[int, str]]) -> Index:
     np.maximum.at(highest, inverse, weight)
     maxima = Lists.of(len(terms.values), cell // (len(worded) + 1), cell % (len(worded) + 1), highest)
     parts = [question_and_answer(text) for _, text, _ in worded]
-    return Index([i for i, *_ in worded], terms, postings, maxima, parts, int(lengths.max(initial=PARTLY_FROM_WORDS)))
+    return Index([i for i, *_ in worded], terms, postings, maxima, parts, max(statistics.longest, PARTLY_FROM_WORDS))
 
 
 def retrieve(index: Index, passage: np.ndarray, term: np.ndarray, passages: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All (passage, item, score) that reach the threshold, for distinct (passage, term) pairs."""
+    """All (passage, item, score) that reach the threshold, for distinct (passage, term) pairs in order."""
+    step = max(1, CELLS // max(1, -(-len(index.ids) // BLOCK_ITEMS)))
+    found = []
+    for first in range(0, passages, step):
+        part = slice(*np.searchsorted(passage, [first, first + step]))
+        here, item, score = _retrieve(index, passage[part] - first, term[part], min(step, passages - first))
+        found.append((here + first, item, score))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _retrieve(index: Index, passage: np.ndarray, term: np.ndarray, passages: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     blocks = -(-len(index.ids) // BLOCK_ITEMS)
     at, which = index.maxima.all(term)
     bounds = np.bincount(passage[which] * blocks + index.maxima.place[at], index.maxima.weight[at], passages * blocks)
@@ -193,9 +247,9 @@ def indexes(items: DataFrame) -> Iterator[Index]:
     items = items.where("text is not null").select("item_id", "text").distinct()
     parts = -(-items.count() // INDEX_ITEMS)
     for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy("item_id", "text")
-        chosen = chosen.withColumn("text", F.lower("text"))
-        yield build_index([(row["item_id"], row["text"]) for row in chosen.collect()])
+        chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
+        rows = chosen.select("item_id", F.lower("text").alias("text")).orderBy("item_id", "text").collect()
+        yield build_index([(row["item_id"], row["text"]) for row in rows], item_statistics(items, chosen) if parts > 1 else None)
 
 
 def with_hits(df: DataFrame, index: Index, text: str = "text", keep: list[str] | None = None) -> DataFrame:

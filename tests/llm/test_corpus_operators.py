@@ -105,6 +105,25 @@ def test_short_items_and_items_without_spaces_are_found(spark):
     assert {r["row"]["text"]: [h["item_id"] for h in r["hits"]] for r in found} == texts
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rng = random.Random(13)
+    vocabulary = _words(rng, 200)
+    items = [(i, " ".join(rng.choices(vocabulary, k=rng.randint(3, 30)))) for i in range(80)] + [(80, ""), (81, "?!")]
+    frame = spark.createDataFrame(items, "item_id long, text string")
+    docs = [(i, f"{' '.join(rng.choices(vocabulary, k=50))} {items[i][1]}", "clash") for i in range(80)] + [(99, "long " * 200_000, "clash")]
+    df = spark.createDataFrame(docs, "doc_id long, text string, hits string")
+
+    def found():
+        rows = [r for index in decontamination.indexes(frame) for r in decontamination.with_hits(df, index).collect()]
+        return sorted((r["row"]["doc_id"], h["item_id"], round(h["score"], 9)) for r in rows for h in r["hits"])
+
+    one = found()
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 30)
+    monkeypatch.setattr(decontamination, "CELLS", 40)
+    assert len(list(decontamination.indexes(frame))) == 3
+    assert found() == one and {d for d, *_ in one} == set(range(80))
+
+
 def test_characters_of_scripts_without_spaces_are_words():
     data = np.frombuffer("ab中文x、é กา".encode() + "中".encode(), np.uint8)
     block = tb.Block(data, np.array([0, len(data) - 3, len(data)]))
