@@ -146,13 +146,14 @@ def amplitude_spectrum(
     )
 
 
-def peak_bins(spectrum: DataFrame, keys: list[str], rel_tol: float = 1e-9) -> DataFrame:
+def peak_bins(spectrum: DataFrame, keys: list[str], rel_tol: float = 1e-9, abs_tol: float = 0.0) -> DataFrame:
     """Per series, the non-zero bin with the greatest amplitude; bins within
-    ``rel_tol`` of the greatest count as ties, won by the smaller k."""
+    ``rel_tol`` of the greatest, or ``abs_tol``, count as ties, won by the smaller k.
+    A constant series has only rounding errors there: ``abs_tol`` makes them equal."""
     nonzero = spectrum.filter(F.col("k") >= 1)
     w = Window.partitionBy(*keys)
     best = nonzero.withColumn("__max", F.max("amplitude").over(w)).filter(
-        F.col("amplitude") >= F.col("__max") * F.lit(1.0 - rel_tol)
+        F.col("amplitude") >= F.col("__max") - F.greatest(F.col("__max") * F.lit(rel_tol), F.lit(abs_tol))
     )
     first = F.row_number().over(Window.partitionBy(*keys).orderBy("k"))
     return best.withColumn("__r", first).filter(F.col("__r") == 1).drop("__r", "__max")

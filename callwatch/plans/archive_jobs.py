@@ -167,7 +167,7 @@ def call_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spectrum_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dominant cycle of each call type's hourly counts."""
-    peaks = S.peak_bins(_call_spectrum(spark, tables_dir), [TYPE])
+    peaks = S.peak_bins(_call_spectrum(spark, tables_dir), [TYPE], abs_tol=1e-9)
     return peaks.select(
         TYPE, "k", "frequency_hz", (F.lit(float(SPAN_HOURS)) / F.col("k")).alias("period_hours"), "amplitude"
     )

@@ -159,3 +159,10 @@ def test_call_spectrum_matches_numpy_on_hourly_counts(spark, sf001):
         # Bins equal within rounding are ties, won by the smaller k.
         assert r.k == 1 + min(i for i, a in enumerate(amps) if a >= max(amps) * (1 - 1e-9))
         assert r.period_hours == pytest.approx(720 / r.k)
+
+
+def test_bins_of_a_constant_series_are_equal(spark):
+    # Made-up amplitudes: rounding errors, and a peak that isn't one.
+    rows = [("flat", 1, 1e-16), ("flat", 144, 9e-16), ("tone", 1, 1.0), ("tone", 7, 3.0), ("tone", 9, 3.0 + 1e-10)]
+    spectrum = spark.createDataFrame(rows, "series string, k long, amplitude double")
+    assert {r.series: r.k for r in S.peak_bins(spectrum, ["series"], abs_tol=1e-9).collect()} == {"flat": 1, "tone": 7}
