@@ -8,9 +8,10 @@ probability of their weighted Jaccard similarity. Weights are cut into doubling
 levels with a process each, so a shingle that occurs a thousand times needs ten
 processes, and a process stops as soon as its points come too late to matter.
 
-Documents that agree in a band of components are compared shingle by shingle. Those
-unlike the most central document of their bucket get longer signatures, whose bands
-keep apart what shares a long passage but is not alike.
+Documents that agree in a band of components are compared shingle by shingle. Where
+those of a bucket are not all in one group, they get longer signatures, whose bands
+keep apart what shares a long passage but is not alike, and texts with too many
+shingles of their own are known to be like no other.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
@@ -121,23 +122,46 @@ def _lists(values: np.ndarray) -> pa.Array:
 
 
 def _sketch(block: tb.Block) -> list[pa.Array]:
-    """A hash of the text's whole bag of shingles, and one of each band of its signature."""
+    """A hash of the text's whole bag of shingles, their number, and a hash of each band of the signature."""
     items, owner, weights = weighted(*shingles(block))
     bag = np.zeros(len(block), np.uint64)
     np.add.at(bag, owner, tb.mixed(items + weights.astype(np.uint64) * _STEP))
-    return [pa.array(bag.view(np.int64)), _lists(band_hashes(items, owner, weights, len(block), BANDS, BAND_WIDTH))]
+    sizes = np.bincount(owner, weights, len(block)).astype(np.int64)
+    return [pa.array(bag.view(np.int64)), pa.array(sizes), _lists(band_hashes(items, owner, weights, len(block), BANDS, BAND_WIDTH))]
 
 
-def close_buckets(items: DataFrame, texts: DataFrame) -> DataFrame:
-    """Buckets (``key``, ``item``) of the longer bands, for the texts whose row ids are in ``items``."""
+def possibly_similar(one: Column, two: Column) -> Column:
+    """Whether two bags of ``size`` shingles, ``shared`` of them also in other texts, can be similar enough:
+    they have at most the smaller ``shared`` in common."""
+    common = F.least(one["shared"], two["shared"])
+    return common * (1 + SIMILARITY) >= SIMILARITY * (one["size"] + two["size"]) - 1e-6
+
+
+def close_buckets(items: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For the texts whose row ids are in ``items``: buckets (``key``, ``item``) of the longer bands, and
+    (``item``, ``about``) with the number of shingles that also occur in others of these texts.
+
+    Texts are left out if too few of their shingles do: no other text can be similar to them."""
+    fields = [StructField(name, ArrayType(LongType())) for name in ("bands", "shingles", "times")]
 
     def sketch(block: tb.Block) -> list[pa.Array]:
-        return [_lists(band_hashes(*weighted(*shingles(block)), len(block), CLOSE_BANDS, CLOSE_WIDTH))]
+        hashes, owner, weights = weighted(*shingles(block))
+        offsets = pa.array(np.searchsorted(owner, np.arange(len(block) + 1)), pa.int32())
+        bags = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (hashes.view(np.int64), weights.astype(np.int64))]
+        return [_lists(band_hashes(hashes, owner, weights, len(block), CLOSE_BANDS, CLOSE_WIDTH)), *bags]
 
     wanted = small_or_shuffled(items.select(F.col("item").alias("row_id")))
     chosen = texts.select("row_id", "text").join(wanted, "row_id", "left_semi")
-    bands = tb.map_texts(chosen, "text", ["row_id"], [StructField("bands", ArrayType(LongType()))], sketch)
-    return written(bands.select("row.row_id", "bands"), "close-bands").select(F.explode("bands").alias("key"), F.col("row_id").alias("item"))
+    found = tb.map_texts(chosen, "text", ["row_id"], fields, sketch)
+    found = written(found.select(F.col("row.row_id").alias("item"), *(f.name for f in fields)), "close-bands")
+    bags = found.select("item", F.explode(F.arrays_zip("shingles", "times")).alias("one")).select("item", "one.*")
+    common = bags.groupBy("shingles").agg(F.count("*").alias("texts")).where("texts > 1").select("shingles")
+    shared = bags.join(common, "shingles").groupBy("item").agg(F.sum("times").alias("shared"))
+    size = F.aggregate("times", F.lit(0).cast("long"), lambda total, n: total + n)
+    known = found.select("item", size.alias("size")).join(shared, "item").where(F.col("shared") >= SIMILARITY * F.col("size") - 1e-6)
+    about = written(known.select("item", F.struct("size", "shared").alias("about")), "close-texts")
+    members = found.join(small_or_shuffled(about.select("item")), "item", "left_semi")
+    return members.select(F.explode("bands").alias("key"), "item"), about
 
 
 def _counted(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -186,12 +210,14 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY)
 
 def _row_groups(rows: DataFrame) -> DataFrame:
     """``row_id`` and ``group`` of a numbered table of texts in lower case."""
-    fields = [StructField("bag", LongType()), StructField("bands", ArrayType(LongType()))]
-    sketches = written(tb.map_texts(rows, "text", ["row_id"], fields, _sketch).select("row.row_id", "bag", "bands"), "sketches")
+    fields = [StructField("bag", LongType()), StructField("size", LongType()), StructField("bands", ArrayType(LongType()))]
+    sketches = written(tb.map_texts(rows, "text", ["row_id"], fields, _sketch).select("row.row_id", "bag", "size", "bands"), "sketches")
     bags = written(sketches.groupBy("bag").agg(F.min("row_id").alias("first")), "bags")
     firsts = sketches.join(bags.select(F.col("first").alias("row_id")), "row_id", "left_semi")
     members = firsts.select(F.explode("bands").alias("key"), F.col("row_id").alias("item"))
-    groups = components(links(members, lambda pairs: similar_pairs(pairs, rows), lambda items: close_buckets(items, rows)))
+    about = sketches.select(F.col("row_id").alias("item"), F.struct("size", F.col("size").alias("shared")).alias("about"))
+    found = links(members, about, possibly_similar, lambda pairs: similar_pairs(pairs, rows), lambda items: close_buckets(items, rows))
+    groups = components(found)
     roots = bags.join(groups, F.col("first") == F.col("item"), "left").select("bag", F.coalesce("root", "first").alias("group"))
     return written(sketches.select("row_id", "bag").join(roots, "bag").select("row_id", "group"), "row-groups", keep=True)
 
