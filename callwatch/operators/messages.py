@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callwatch.schemas import MESSAGE_KEY
+
 ORDER = ["timestamp", "partition", "offset"]
 
 
@@ -145,10 +147,15 @@ def lateness_quantiles(
 
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Payloads (exact bytes) held by two or more messages, with how often and
-    the span of producer times."""
-    return (
-        messages.filter(F.col("value").isNotNull() & (F.length("value") > 0))
-        .groupBy("value")
+    the span of producer times. Rows alike in position, time and payload are one message.
+
+    Messages are counted by the SHA-256 of their payload, so that tasks hold digests
+    instead of payloads; each repeated payload is then taken from its first message."""
+    told = messages.filter(F.col("value").isNotNull() & (F.length("value") > 0)).withColumn("digest", F.unhex(F.sha2("value", 256)))
+    repeated = (
+        told.select(*MESSAGE_KEY, "timestamp", "digest")
+        .distinct()
+        .groupBy("digest")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("timestamp").alias("first_timestamp"),
@@ -156,6 +163,9 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
         )
         .filter(F.col("copies") >= 2)
     )
+    first = told.select(F.col("digest").alias("of"), "value", "timestamp")
+    found = repeated.join(first, (F.col("digest") == F.col("of")) & F.col("first_timestamp").eqNullSafe(F.col("timestamp")))
+    return found.dropDuplicates(["digest"]).select("value", "copies", "first_timestamp", "last_timestamp")
 
 
 def partition_summary(envelopes: DataFrame) -> DataFrame:

@@ -79,8 +79,7 @@ def topic_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads sent more than once at different offsets."""
-    env = envelopes(spark, tables_dir).select(*MESSAGE_KEY, "value", "timestamp").distinct()
-    return M.duplicate_payloads(env)
+    return M.duplicate_payloads(envelopes(spark, tables_dir))
 
 
 def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Topic jobs against row-by-row Python versions of the same rules."""
 
+import re
 import collections
 
 import pytest
@@ -116,6 +117,12 @@ def test_lateness_quantiles_within_rank_error(spark, case):
         assert ranks and any(lo <= k <= hi for k in ranks), (r, ranks[:3], lo, hi)
 
 
+def test_payloads_are_counted_without_holding_them(spark, case):
+    plan = T.duplicate_payloads(spark, case[0])._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert keys and not any(k.startswith("value#") for found in keys for k in found.split(", ")), keys
+
+
 def test_duplicate_payload_copies_count_once_per_offset(spark, case):
     tables_dir, msgs = case
     counts = collections.Counter(bytes(m["value"]) for m in msgs.values() if m["value"])
