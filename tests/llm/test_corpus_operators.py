@@ -1,13 +1,16 @@
 """Operators that relate texts to each other, on small made-up corpora."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from callwatch.llm import decontamination, fuzzy_lines, near_duplicates
 from callwatch.llm import textblocks as tb
 from callwatch.llm.linking import components
+from callwatch.llm.tables import written
 
 
 def _words(rng, n):
@@ -152,3 +155,16 @@ def test_blocks_cut_texts_whole():
     texts = pa.array(["ab", None, "c" * 50, "", "d"]).slice(1)
     found = [block.text(i) for _, block in tb.blocks(texts, 10) for i in range(len(block))]
     assert found == ["", "c" * 50, "", "d"]
+
+
+def test_written_tables_leave_no_shuffled_data_behind(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    table = written(spark.range(20_000).repartition(5, "id").groupBy((F.col("id") % 7000).alias("key")).count(), "counts")
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 20
+    while disk.getAllFiles().size() > before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert disk.getAllFiles().size() <= before
+    assert table.count() == 7000
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false") == "false"
