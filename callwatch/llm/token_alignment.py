@@ -122,7 +122,7 @@ def stretches(block: tb.Block) -> tb.Spans:
 
 def encoded(coders: Coders, texts: list[str]) -> tuple[Ragged, Ragged, np.ndarray]:
     """Both tokenizers' ids of every stretch, and whether both spell its very bytes."""
-    a = Ragged.of([e.ids for e in coders.a.encode_batch(texts, add_special_tokens=False)])
+    a = Ragged.of([e.ids for e in coders.a.encode_batch_fast(texts, add_special_tokens=False)])
     spaced = [t.startswith(" ") for t in texts]
     # B puts a space before every text: it stands for the stretch's own first space, or is dropped before a line feed.
     b = coders.b.encode([t[1:] if own else t for t, own in zip(texts, spaced, strict=True)], num_threads=1)
