@@ -13,7 +13,7 @@ from callwatch.llm.fuzzy_lines import without_repeated_lines
 from callwatch.llm.near_duplicates import without_near_duplicates
 from callwatch.llm.quality_classifier import good_documents
 from callwatch.llm.sentence_pieces import with_pieces
-from callwatch.llm.tables import read, written
+from callwatch.llm.tables import read, scratch, written
 
 STAGES = [
     ("quality classifier", good_documents),
@@ -26,7 +26,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``; every stage starts from its predecessor's written table."""
-    documents = read(spark, sf_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        documents = written(stage(spark, documents, sf_dir), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, documents, sf_dir)
+    return STAGES[-1][1](spark, _after(STAGES[:-1], spark, sf_dir), sf_dir)
+
+
+def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The written documents after some stages. What a stage started from and wrote on its way is removed behind it."""
+    if not stages:
+        return read(spark, sf_dir, "documents")
+    name, stage = stages[-1]
+    with scratch(spark):
+        return written(stage(spark, _after(stages[:-1], spark, sf_dir), sf_dir), name.replace(" ", "-"), keep=True)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from callwatch.llm.tables import scratch, written
+from callwatch.llm.tables import numbered, scratch, written
+from callwatch.session import shared_dir
 from tests.conftest import data_dir
 
 
@@ -49,6 +50,18 @@ def test_an_empty_corpus_stays_empty(spark, tables):
         assert stage(spark, nothing, tables).count() == 0
 
 
+def test_tables_of_finished_stages_are_removed(spark, tables, monkeypatch):
+    def stage(spark, documents, folder):
+        return numbered(documents).drop("row_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first of two", stage), ("second of two", stage), ("last", lambda spark, documents, folder: documents)])
+    folder = os.path.join(shared_dir(spark), "runs")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    found = corpus_pipeline.run(spark, tables)
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before] == ["second-of-two"]
+    assert found.count() == spark.read.parquet(f"{tables}/documents.parquet").count()
+
+
 def test_scratch_tables_are_removed_at_the_end(spark):
     with scratch(spark):
         passing = written(spark.range(3), "passing")
