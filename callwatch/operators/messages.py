latest_call_state: decode each payload once and shuffle less per call

Symptom: latest_call_state spent most of its time decoding JSON and shuffled every message's position and time twice in its second exchange.
Evidence: the plan held the whole decode in a filter on the call id and again in the projection above it; for 698,152 messages it took 1,360 CPU seconds a GB and shuffled 90 MB.
Fix: messages without a call id are left out by their count after grouping, so no filter moves below the decode, and the newest message is the greatest struct that starts with its order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 719 -> 521 s, shuffle 0.93 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3267 -> 1889 s, shuffle 5.65 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 114 -> 61 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 676 -> 474 s, shuffle 0.93 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 46 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -15,23 +15,21 @@ from callwatch.schemas import MESSAGE_KEY
 ORDER = ["timestamp", "partition", "offset"]
 
 
-def _order() -> Column:
-    return F.struct(*[F.col(c) for c in ORDER])
-
-
 def latest_per_key(df: DataFrame, key: str, fields: list[str], count_name: str | None = "messages") -> DataFrame:
     """The newest message per key: all ``fields`` come from that one message,
     nulls included, with ``updated_at`` its producer time. An aggregate with
-    map-side combine, so a key holding many messages does not skew."""
-    agg = [F.max_by(F.struct(*[F.col(c) for c in fields + ORDER]), _order()).alias("__last")]
-    if count_name:
-        agg.append(F.count(F.lit(1)).alias(count_name))
-    out = df.filter(F.col(key).isNotNull()).groupBy(key).agg(*agg)
+    map-side combine, so a key holding many messages does not skew.
+
+    Messages without a key are left out by their count, after grouping: Spark would
+    move a filter on the key below the decoding and decode every payload twice."""
+    # The order comes first, so the greatest struct is the newest message.
+    newest = F.max(F.struct(*ORDER, *fields)).alias("__last")
+    out = df.groupBy(key).agg(newest, F.count(key).alias("__messages")).filter(F.col("__messages") > 0)
     cols = [F.col(key)] + [F.col("__last")[c].alias(c) for c in fields]
     cols += [F.col("__last")["partition"].alias("partition"), F.col("__last")["offset"].alias("offset")]
     cols.append(F.col("__last")["timestamp"].alias("updated_at"))
     if count_name:
-        cols.append(F.col(count_name))
+        cols.append(F.col("__messages").alias(count_name))
     return out.select(*cols)
 
 

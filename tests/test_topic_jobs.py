@@ -2,9 +2,11 @@
 
 import re
 import collections
+import datetime as dt
 
 import pytest
 
+from callwatch.operators.messages import latest_per_key
 from callwatch.plans import topic_jobs as T
 from tests import bruteforce as B
 from tests.conftest import rows_of
@@ -75,6 +77,25 @@ def test_latest_call_state(spark, case):
     assert rows_of(T.latest_call_state(spark, tables_dir).collect()) == rows_of(want)
 
 
+def test_latest_call_state_decodes_each_payload_once(spark, case):
+    plan = T.latest_call_state(spark, case[0])._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if re.search(r"\bFilter\b", line)]
+    assert "from_json" in plan and filters and not any("from_json" in f for f in filters)
+
+
+def test_newest_message_wins_with_its_nulls(spark):
+    early, late = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    rows = [
+        ("a", "CLR", early, 1, 9), ("a", None, late, 0, 1), ("b", "X", early, 0, 2), ("b", "A", early, 1, 0), ("b", "Z", early, 0, 3),
+        (None, "CLR", late, 0, 4), (None, None, late, 0, 5), ("", None, early, 0, 6),
+    ]
+    df = spark.createDataFrame(rows, "k string, disposition string, timestamp timestamp, partition int, offset long")
+    want = [("a", None, 0, 1, late, 2), ("b", "A", 1, 0, early, 3), ("", None, 0, 6, early, 1)]
+    assert rows_of(latest_per_key(df, "k", ["disposition"]).collect()) == rows_of(want)
+    assert rows_of(latest_per_key(df, "k", ["disposition"], count_name=None).collect()) == rows_of([w[:-1] for w in want])
+    assert latest_per_key(df.limit(0), "k", ["disposition"]).count() == 0
+
+
 def test_disposition_history(spark, case):
     tables_dir, msgs = case
     seq = collections.defaultdict(list)
