@@ -53,6 +53,10 @@ def decoded(
         calls = decode_calls(envelopes, fields=fields, keep=list(dict.fromkeys(keep + MESSAGE_KEY)), with_tag=with_tag)
         return (calls.distinct() if dedup else calls).select(*out)
     inner_keep = list(dict.fromkeys(keep + MESSAGE_KEY + ["timestamp"]))
+    if dedup and not event_watermark and "value" in keep:
+        # The payload is kept anyway: decoded after the shuffle that finds copies, its fields do not travel beside it.
+        distinct = one_per_message(envelopes.select(*inner_keep), dedup_delay)
+        return decode_calls(distinct, fields=fields, keep=keep, with_tag=with_tag).select(*out)
     inner_fields = list(dict.fromkeys(fields + ([EVENT_TIME] if event_watermark else [])))
     calls = decode_calls(envelopes, fields=inner_fields, keep=inner_keep, with_tag=with_tag)
     if event_watermark:

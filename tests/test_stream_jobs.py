@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from callwatch.plans import stream_jobs as S
+from callwatch.streaming import queries as Q
+from callwatch.streaming.runner import run_available
 from tests import bruteforce as B
 from tests.conftest import rows_of
 
@@ -100,6 +102,22 @@ def test_topic_ingest(spark, case):
     assert rows_of(S.topic_ingest(spark, tables_dir).collect()) == rows_of(want)
 
 
+def test_kept_payloads_are_decoded_after_copies_are_removed(spark, case):
+    envelopes = S.envelopes(spark, case[0], streaming=True)
+    plan = Q.typed_messages(envelopes)._jdf.queryExecution().analyzed().toString()
+    assert "from_json" in plan.split("DeduplicateWithinWatermark")[0] and "from_json" not in plan.split("DeduplicateWithinWatermark")[1]
+
+
+def test_typed_messages_keep_envelope_payload_and_tag(spark, case, tmp_path):
+    tables_dir, msgs, _ = case
+    typed = Q.typed_messages(S.envelopes(spark, tables_dir, streaming=True))
+    name = f"typed_{len(msgs)}"
+    run_available(typed, str(tmp_path / "checkpoint"), output_mode="append", sink_format="memory", query_name=name, no_data_batches=False)
+    columns = ["topic", "partition", "offset", "timestamp", "key", "value", "tag"]
+    want = [(*k, m["timestamp"], m["key"], m["value"], B.tag(m["value"])) for k, m in msgs.items()]
+    assert rows_of(spark.table(name).select(columns).collect()) == rows_of(want)
+
+
 def test_current_calls_upsert(spark, case):
     tables_dir, msgs, codes = case
     descs = collections.defaultdict(set)
