@@ -92,33 +92,30 @@ def decode_calls(
     if with_tag and EVENT_TIME_FIELD not in parse_fields:
         parse_fields.append(EVENT_TIME_FIELD)
     keep = list(keep) if keep is not None else []
-    text = payload_text(value)
-    parsed, is_object = parse_object(text, parse_fields)
-    staged = df.select(
-        *[F.col(c) for c in keep],
-        F.col(value).alias("__value"),
-        parsed.alias("__p"),
-        is_object.alias("__obj"),
-    )
+    # The text is a column of its own, as the parser and its checks all read it; so is the event time, which the tag needs too.
+    texts = df.select(*[F.col(c) for c in keep], F.col(value).alias("__value"), payload_text(value).alias("__text"))
+    parsed, is_object = parse_object(F.col("__text"), parse_fields)
+    staged = texts.select(*[F.col(c) for c in keep], "__value", parsed.alias("__p"), is_object.alias("__obj"))
 
     def raw(name: str) -> Column:
         return F.when(F.col("__obj"), F.col("__p")[name])
 
+    if EVENT_TIME_FIELD in parse_fields:
+        staged = staged.select("*", parse_event_time(raw(EVENT_TIME_FIELD), accept_compact=accept_compact_time).alias("__time"))
     out = []
     for name in fields:
         if name in DATE_FIELDS:
             out.append(parse_date(raw(name)).alias(name))
         elif name == EVENT_TIME_FIELD:
-            out.append(parse_event_time(raw(name), accept_compact=accept_compact_time).alias(name))
+            out.append(F.col("__time").alias(name))
         else:
             out.append(raw(name).alias(name))
     if with_tag:
-        time_text = raw(EVENT_TIME_FIELD)
         tag = (
             F.when(F.col("__value").isNull() | (F.length(F.col("__value")) == 0), F.lit(TAG_EMPTY))
             .when(~F.col("__obj"), F.lit(TAG_MALFORMED))
-            .when(time_text.isNull(), F.lit(TAG_NO_EVENT_TIME))
-            .when(parse_event_time(time_text, accept_compact=accept_compact_time).isNull(), F.lit(TAG_MALFORMED))
+            .when(raw(EVENT_TIME_FIELD).isNull(), F.lit(TAG_NO_EVENT_TIME))
+            .when(F.col("__time").isNull(), F.lit(TAG_MALFORMED))
             .otherwise(F.lit(TAG_OK))
         )
         out.append(tag.alias("tag"))

@@ -124,3 +124,9 @@ def test_jsonl_files_read_as_a_stream(spark, tmp_path):
     assert rows["7"].call_date_time == dt.datetime(2026, 3, 4, 13, 45)
     assert rows["20"].call_date == dt.date(2026, 3, 5)
     assert None in rows and len(rows) == 3
+
+
+def test_payload_text_and_event_time_are_computed_once(spark):
+    df = spark.range(1).select(F.col("id").cast("string").cast("binary").alias("value"))
+    plan = decode_calls(df, fields=["call_date_time"], with_tag=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("makeValid"), plan.count("gettimestamp")) == (1, 1)
